@@ -12,7 +12,7 @@ are UTC. Everything else, zone names such as IST included, is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidybill.functions import vocab
@@ -34,13 +34,21 @@ def _int(s: Column) -> Column:
     return F.when(s != "", s.try_cast("int"))
 
 
-def parse_event_time(c: Column) -> Column:
-    """Mixed-format event time to a UTC timestamp with whole seconds; NULL when not parseable."""
+def event_time_fields(c: Column) -> Column:
+    """The repaired event time split into its 11 shape fields, or NULL when the shape is wrong.
+
+    Fields: year, month, day (ISO order); first, second, year (slash order); separator,
+    hour, minute, second; zone. Unmatched optional fields are empty strings.
+    """
     t = strip_ws(c)
     t = F.regexp_replace(t, r"([0-9]{4})/([0-9]{2})/([0-9]{2})", "$1-$2-$3")
     t = F.regexp_replace(t, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$2-$1")
-    parts = F.when(t.rlike(_SHAPE), F.split(F.regexp_replace(t, _SHAPE, _FIELDS), r"\|"))
+    fields = F.split(F.regexp_replace(t, _SHAPE, _FIELDS), r"\|")
+    return F.when(~is_missing(c, TOKENS_BASIC) & t.rlike(_SHAPE), fields)
 
+
+def event_time_from_fields(parts: Column) -> Column:
+    """UTC timestamp from ``event_time_fields``; NULL for impossible dates and times."""
     iso = parts[0] != ""
     first, second = _int(parts[3]), _int(parts[4])
     year = F.when(iso, _int(parts[0])).otherwise(_int(parts[5]))
@@ -60,9 +68,29 @@ def parse_event_time(c: Column) -> Column:
     offset = F.regexp_replace(zone, r"^([+-][0-9]{2}):?([0-9]{2})?$", "$1:$2")
     offset = F.when(zone.isin("", "Z", "UTC", "GMT"), F.lit("+00:00")).otherwise(
         F.when(F.length(offset) == 4, F.concat(offset, F.lit("00"))).otherwise(offset))
+    return F.try_make_timestamp(year, month, day, hour, minute, second_.cast("decimal(8,6)"), offset)
+
+
+def parse_event_time(c: Column) -> Column:
+    """Mixed-format event time to a UTC timestamp with whole seconds; NULL when not parseable.
+
+    A single expression, convenient on small inputs. Table jobs use ``with_event_time``,
+    which computes the split fields once in their own projection.
+    """
+    return event_time_from_fields(event_time_fields(c))
 
-    ts = F.try_make_timestamp(year, month, day, hour, minute, second_.cast("decimal(8,6)"), offset)
-    return F.when(~is_missing(c, TOKENS_BASIC), ts)
+
+def with_event_time(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add ``out``, the parsed UTC time of column ``raw``, in two projections.
+
+    The shape fields are an intermediate column referenced many times by the second
+    projection, so Catalyst keeps the projections apart and evaluates the regular
+    expressions once per row.
+    """
+    fields = f"_{out}_fields"
+    return (df.withColumn(fields, event_time_fields(F.col(raw)))
+            .withColumn(out, event_time_from_fields(F.col(fields)))
+            .drop(fields))
 
 
 def ts_parse_failed(raw: Column, parsed: Column) -> Column:
