@@ -368,7 +368,9 @@ def write_clean_csv(spark, base_dir):
 
 
 def data_quality_report(spark, base_dir):
-    return quality.quality_report(clean_table(spark, base_dir))
+    """The nine checks on the clean table, which is checkpointed once since two aggregates read it."""
+    session.checkpoint_root(spark)
+    return quality.quality_report(clean_table(spark, base_dir).checkpoint(eager=True))
 
 
 def clean_table_null_report(spark, base_dir):

@@ -1,7 +1,173 @@
 """Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
 
-Each entry is a query over the billing tables registered as views under their table
-names; the tests run it in DuckDB and compare the result with the Spark job.
+Each query reads the billing tables registered as views under their table names. The
+tests run them in DuckDB and compare with the Spark jobs. Whitespace trimming, reader
+markers and the vocabularies are written out in SQL independently of the Spark code.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from tidybill import schema as S
+from tidybill.functions import text, vocab
+
+# Unicode whitespace as a Unicode-aware strip() removes it, spelled for RE2.
+_WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+       r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+
+def _q(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _list(values) -> str:
+    return ", ".join(_q(v) for v in values)
+
+
+def _nulled(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_list(text.READER_MARKERS)}) THEN NULL ELSE {col} END"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '^{_WS}+', ''), '{_WS}+$', '')"
+
+
+def _missing(x: str, tokens) -> str:
+    return f"({x} IS NULL OR {_strip(x)} IN ({_list(tokens)}))"
+
+
+def _case_map(x: str, mapping: dict, default: str) -> str:
+    whens = " ".join(f"WHEN {x} = {_q(k)} THEN {_q(v)}" for k, v in mapping.items())
+    return f"CASE {whens} ELSE {default} END"
+
+
+_LINES = ("lines AS (SELECT DISTINCT Export_File, Sheet_Row, {cols} FROM usage_raw), "
+          "n AS (SELECT Export_File AS export_file, Sheet_Row AS sheet_row, {nulled} FROM lines)")
+
+
+def _per_line(cols: list[str], select: str) -> str:
+    nulled = ", ".join(f"{_nulled(c)} AS {c}, {c} AS {c}_stored" for c in cols)
+    return f"WITH {_LINES.format(cols=', '.join(cols), nulled=nulled)} SELECT export_file, sheet_row, {select} FROM n"
+
+
+PROFILE_SHAPE_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(28 AS INTEGER) AS n_columns, "
+    f"[{_list(S.RAW_COLUMNS)}] AS column_names FROM usage_raw"
+)
+
+_NULLED_ALL = ", ".join([f"{c}" for c in S.LOADER_COLUMNS] + [f"{_nulled(c)} AS {c}" for c in S.EXPORT_COLUMNS])
+
+PROFILE_NULLS_SQL = (
+    f"WITH r AS (SELECT {_NULLED_ALL} FROM usage_raw), "
+    "c AS (SELECT " + ", ".join(f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}" for c in S.RAW_COLUMNS)
+    + " FROM r), u AS (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE null_count) "
+    "SELECT column_name, null_count, CAST(row_number() OVER (ORDER BY null_count DESC, column_name) AS INTEGER) "
+    "AS null_rank FROM u"
+)
+
+RAW_VALUE_COUNTS_SQL = (
+    f"WITH r AS (SELECT {_NULLED_ALL} FROM usage_raw), "
+    "u AS (UNPIVOT (SELECT " + ", ".join(S.EXPORT_COLUMNS) + " FROM r) ON COLUMNS(*) "
+    "INTO NAME column_name VALUE value) "
+    "SELECT column_name, value, CAST(count(*) AS BIGINT) AS n FROM u WHERE value IS NOT NULL "
+    "GROUP BY column_name, value"
+)
+
+TOP_RAW_VALUES_SQL = (
+    f"WITH c AS ({RAW_VALUE_COUNTS_SQL}), "
+    "k AS (SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, "
+    "value) AS INTEGER) AS rank, value, n FROM c) "
+    "SELECT column_name, rank, value, n FROM k WHERE rank <= 10"
+)
+
+
+def _upper_stripped(c: str) -> str:
+    return f"upper({_strip(c)})"
+
+
+CLEAN_SKUS_SQL = _per_line(["SKU"], (
+    "SKU_stored AS sku_raw, "
+    f"CASE WHEN {_missing('SKU', text.TOKENS_EMPTY)} THEN NULL ELSE "
+    + _case_map(f"translate({_upper_stripped('SKU')}, '_.', '--')", vocab.sku_aliases(),
+                f"translate({_upper_stripped('SKU')}, '_.', '--')")
+    + " END AS sku_clean"))
+
+_CURRENCY = (f"CASE WHEN {_missing('Currency', text.TOKENS_WITH_NA)} THEN 'UNKNOWN' "
+             + " ".join(
+                 "WHEN " + " OR ".join(f"contains({_upper_stripped('Currency')}, {_q(n)})" for n in needles)
+                 + f" THEN {_q(label)}" for needles, label in vocab.CURRENCY_RULES)
+             + f" ELSE {_upper_stripped('Currency')} END")
+CLEAN_CURRENCIES_SQL = _per_line(["Currency"], f"Currency_stored AS currency_raw, {_CURRENCY} AS currency_clean")
+
+CLEAN_TAG_ENV_SQL = _per_line(["Tag_Env"], (
+    f"Tag_Env_stored AS env_raw, CASE WHEN {_missing('Tag_Env', text.TOKENS_WITH_NA)} THEN 'UNTAGGED' ELSE "
+    + _case_map(_upper_stripped("Tag_Env"), vocab.ENV_ALIASES, "'UNKNOWN'") + " END AS env_clean"))
+
+CLEAN_DEPARTMENTS_SQL = _per_line(["Department"], (
+    "Department_stored AS department_raw, "
+    f"CASE WHEN {_missing('Department', text.TOKENS_WITH_UNKNOWN)} THEN 'UNALLOCATED' ELSE "
+    + _case_map(f"translate({_upper_stripped('Department')}, ' -', '__')", vocab.DEPARTMENT_ALIASES,
+                "'UNALLOCATED'") + " END AS department_clean"))
+
+CLEAN_PROJECTS_SQL = _per_line(["Project"], (
+    "Project_stored AS project_raw, "
+    f"CASE WHEN {_missing('Project', text.TOKENS_WITH_UNKNOWN)} THEN 'UNALLOCATED' ELSE "
+    + _case_map(f"translate({_upper_stripped('Project')}, '_ ', '--')", vocab.PROJECT_ALIASES,
+                "'UNALLOCATED'") + " END AS project_clean"))
+
+CLEAN_SLA_EVENTS_SQL = _per_line(["SLA_Event"], (
+    f"SLA_Event_stored AS sla_raw, coalesce({_upper_stripped('SLA_Event')} IN ({_list(vocab.SLA_TRUE)}), false) "
+    "AS sla_event"))
+
+_PRICING_TEXT = f"replace(replace({_upper_stripped('Pricing_Type')}, '-', ''), '_', '')"
+CLEAN_PRICING_TYPES_SQL = _per_line(["Pricing_Type"], (
+    f"Pricing_Type_stored AS pricing_raw, CASE WHEN {_missing('Pricing_Type', text.TOKENS_BASIC)} THEN 'UNKNOWN' "
+    + " ".join("WHEN " + " OR ".join(f"contains({_PRICING_TEXT}, {_q(n)})" for n in needles) + f" THEN {_q(label)}"
+               for needles, label in vocab.PRICING_RULES)
+    + " ELSE 'UNKNOWN' END AS pricing_clean"))
+
+_FREE_TEXT = f"replace(replace({_upper_stripped('Free_Tier_Flag')}, '-', ''), '_', '')"
+CLEAN_FREE_TIER_SQL = _per_line(["Free_Tier_Flag"], (
+    f"Free_Tier_Flag_stored AS free_tier_raw, CASE WHEN {_missing('Free_Tier_Flag', text.TOKENS_WITH_NONE)} "
+    f"THEN 'NONE' WHEN contains({_FREE_TEXT}, 'CREDIT') THEN 'CREDIT' "
+    f"WHEN contains({_FREE_TEXT}, 'FREE') OR contains({_FREE_TEXT}, 'TIER') THEN 'FREE_TIER' "
+    "ELSE 'NONE' END AS free_tier_clean"))
+
+_REGION_NORM = f"regexp_replace({_upper_stripped('Region')}, '{_WS}+', ' ', 'g')"
+CLEAN_REGIONS_SQL = _per_line(["Region"], (
+    f"Region_stored AS region_raw, CASE WHEN {_missing('Region', text.TOKENS_BASIC)} THEN NULL ELSE "
+    + _case_map(_REGION_NORM, vocab.REGION_ALIASES, f"lower({_REGION_NORM})") + " END AS region_clean"))
+
+CLEAN_TICKET_IDS_SQL = _per_line(["Ticket_ID"], (
+    f"Ticket_ID_stored AS ticket_raw, CASE WHEN {_missing('Ticket_ID', text.TOKENS_WITH_NA)} THEN NULL ELSE "
+    f"regexp_replace({_upper_stripped('Ticket_ID')}, '^(TICKET|TKT)-?([0-9]+)$', 'T-\\2') END AS ticket_clean"))
+
+_PARSE_NUM = "CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') " \
+             "THEN TRY_CAST({x} AS DOUBLE) END"
+PARSE_NUMERIC_FIELDS_SQL = _per_line(["Usage", "Log_Skew_Seconds"], (
+    _PARSE_NUM.format(x=_strip("Usage")) + " AS usage_number, "
+    + _PARSE_NUM.format(x=_strip("Log_Skew_Seconds")) + " AS skew_seconds"))
+
+_UNIT = _case_map(f"lower({_strip('Unit')})", {k: str(v) for k, v in vocab.UNIT_SECONDS.items()}, "'1'")
+CLEAN_USAGE_SECONDS_SQL = _per_line(["Usage", "Unit"], (
+    "Usage_stored AS usage_raw, Unit_stored AS unit_raw, "
+    "TRY_CAST(trunc(" + _PARSE_NUM.format(x=_strip("replace(Usage, ',', '')"))
+    + f" * CAST({_UNIT} AS DOUBLE)) AS BIGINT) AS usage_seconds"))
+
+ORACLE_SQL: dict[str, str] = {
+    "profile_shape": PROFILE_SHAPE_SQL,
+    "profile_nulls": PROFILE_NULLS_SQL,
+    "raw_value_counts": RAW_VALUE_COUNTS_SQL,
+    "top_raw_values": TOP_RAW_VALUES_SQL,
+    "clean_skus": CLEAN_SKUS_SQL,
+    "clean_currencies": CLEAN_CURRENCIES_SQL,
+    "clean_tag_env": CLEAN_TAG_ENV_SQL,
+    "clean_departments": CLEAN_DEPARTMENTS_SQL,
+    "clean_projects": CLEAN_PROJECTS_SQL,
+    "clean_sla_events": CLEAN_SLA_EVENTS_SQL,
+    "clean_pricing_types": CLEAN_PRICING_TYPES_SQL,
+    "clean_free_tier": CLEAN_FREE_TIER_SQL,
+    "clean_regions": CLEAN_REGIONS_SQL,
+    "clean_ticket_ids": CLEAN_TICKET_IDS_SQL,
+    "parse_numeric_fields": PARSE_NUMERIC_FIELDS_SQL,
+    "clean_usage_seconds": CLEAN_USAGE_SECONDS_SQL,
+}
