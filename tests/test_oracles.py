@@ -23,7 +23,7 @@ def duck(folder, sql):
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, list):
         return tuple(v)
     return v

@@ -171,3 +171,134 @@ ORACLE_SQL: dict[str, str] = {
     "parse_numeric_fields": PARSE_NUMERIC_FIELDS_SQL,
     "clean_usage_seconds": CLEAN_USAGE_SECONDS_SQL,
 }
+
+
+# ---------------------------------------------------------------- keys, usage and the duplicate/spike family
+
+def _ts_sql(col: str) -> str:
+    """The trimmed event time with the slash-date and day-first repairs applied."""
+    t = f"regexp_replace(regexp_replace({_strip(col)}, '([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})', '\\1-\\2-\\3', 'g'), " \
+        f"'^([0-9]{{2}})-([0-9]{{2}})-([0-9]{{4}})', '\\3-\\2-\\1')"
+    return t
+
+
+_SHAPE_SQL = (r"^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}))"
+              r"(?:([ T])([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:\.[0-9]+)?"
+              r" ?(Z|UTC|GMT|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+
+
+_FIELD_NAMES = ["f1", "f2", "f3", "f4", "f5", "f6", "f7", "f8", "f9", "f10", "f11"]
+
+
+def _g(i: int) -> str:
+    return f"_p.f{i}"
+
+
+def _int(i: int) -> str:
+    return f"TRY_CAST(NULLIF({_g(i)}, '') AS INTEGER)"
+
+
+_TS_FIELDS = (
+    f"CASE WHEN _t_ok THEN CASE WHEN {_g(1)} <> '' THEN {_int(1)} ELSE {_int(6)} END END AS _y, "
+    f"CASE WHEN {_g(1)} <> '' THEN {_int(2)} WHEN {_int(4)} > 12 THEN {_int(5)} ELSE {_int(4)} END AS _mo, "
+    f"CASE WHEN {_g(1)} <> '' THEN {_int(3)} WHEN {_int(4)} > 12 THEN {_int(4)} ELSE {_int(5)} END AS _d, "
+    f"CASE WHEN {_g(7)} = '' THEN 0 WHEN {_int(8)} <= 23 THEN {_int(8)} "
+    f"WHEN {_g(7)} = ' ' AND {_int(8)} <= 47 THEN {_int(8)} - 24 END AS _h, "
+    f"CASE WHEN {_g(7)} = '' THEN 0 WHEN {_int(9)} <= 59 THEN {_int(9)} END AS _mi, "
+    f"CASE WHEN coalesce({_int(10)}, 0) <= 59 THEN coalesce({_int(10)}, 0) END AS _s, "
+    f"{_g(11)} AS _z"
+)
+
+_TS_VALUE = (
+    "CASE WHEN _z IN ('', 'Z', 'UTC', 'GMT') THEN 0 "
+    "WHEN TRY_CAST(substr(_z, 2, 2) AS INTEGER) * 60 + coalesce(TRY_CAST(NULLIF(right(replace(_z, ':', ''), 2), "
+    "substr(_z, 2, 2)) AS INTEGER), 0) > 1080 THEN NULL "
+    "ELSE (CASE WHEN substr(_z, 1, 1) = '-' THEN -1 ELSE 1 END) * (TRY_CAST(substr(_z, 2, 2) AS INTEGER) * 60 "
+    "+ CASE WHEN length(replace(_z, ':', '')) = 5 THEN TRY_CAST(right(replace(_z, ':', ''), 2) AS INTEGER) ELSE 0 END) "
+    "END"
+)
+
+_KEYS_CTE = (
+    "r AS (SELECT Export_File, Sheet_Row, TS AS TS_stored, "
+    + ", ".join(f"{_nulled(c)} AS {c}" for c in ("Account", "TS", "SKU", "Usage", "Unit", "Cost"))
+    + " FROM usage_raw), "
+    f"t0 AS (SELECT *, {_ts_sql('TS')} AS _t FROM r), "
+    f"t1 AS (SELECT *, NOT {_missing('TS', text.TOKENS_BASIC)} AND regexp_full_match(_t, '{_SHAPE_SQL}') AS _t_ok "
+    "FROM t0), "
+    f"t1b AS (SELECT *, regexp_extract(_t, '{_SHAPE_SQL}', {_FIELD_NAMES}) AS _p FROM t1), "
+    f"t2 AS (SELECT *, {_TS_FIELDS} FROM t1b), "
+    "t3 AS (SELECT *, try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', _y, _mo, _d, _h, _mi, _s), "
+    f"'%Y-%m-%d %H:%M:%S') AS _local, {_TS_VALUE} AS _off FROM t2), "
+    "k AS (SELECT Export_File, Sheet_Row, TS_stored, "
+    f"CASE WHEN {_missing('Account', text.TOKENS_WITH_NA)} THEN NULL ELSE "
+    f"regexp_replace(regexp_replace({_upper_stripped('Account')}, '({_WS}|_)', '-', 'g'), "
+    "'(ACCT)([0-9]+)', '\\1-\\2', 'g') END AS account_clean, "
+    "CASE WHEN _y IS NOT NULL AND _off IS NOT NULL THEN _local - to_minutes(CAST(_off AS BIGINT)) END AS ts_utc, "
+    f"CASE WHEN {_missing('SKU', text.TOKENS_EMPTY)} THEN NULL ELSE "
+    + _case_map(f"translate({_upper_stripped('SKU')}, '_.', '--')", vocab.sku_aliases(),
+                f"translate({_upper_stripped('SKU')}, '_.', '--')")
+    + " END AS sku_clean, "
+    "TRY_CAST(trunc(" + _PARSE_NUM.format(x=_strip("replace(Usage, ',', '')"))
+    + f" * CAST({_UNIT} AS DOUBLE)) AS BIGINT) AS usage_seconds FROM t3), "
+    "f AS (SELECT *, row_number() OVER (PARTITION BY account_clean, ts_utc, sku_clean "
+    "ORDER BY Export_File, Sheet_Row) > 1 AS duplicate_flag FROM k), "
+    "st AS (SELECT account_clean, sku_clean, CAST(count(usage_seconds) AS BIGINT) AS n_usage, "
+    "avg(usage_seconds) AS mean_usage, stddev_samp(usage_seconds) AS std_usage FROM k "
+    "WHERE account_clean IS NOT NULL AND sku_clean IS NOT NULL GROUP BY account_clean, sku_clean), "
+    "z AS (SELECT f.*, (usage_seconds - mean_usage) / CASE WHEN std_usage = 0 THEN 1 ELSE std_usage END "
+    "AS usage_zscore FROM f LEFT JOIN st USING (account_clean, sku_clean)), "
+    "a AS (SELECT *, coalesce(abs(usage_zscore) > 3, false) AS anomaly_flag FROM z)"
+)
+
+CLEAN_TIMESTAMPS_UTC_SQL = (
+    f"WITH {_KEYS_CTE} SELECT DISTINCT Export_File AS export_file, Sheet_Row AS sheet_row, TS_stored AS ts_raw, "
+    "ts_utc FROM k"
+)
+
+FLAG_DUPLICATES_SQL = (
+    f"WITH {_KEYS_CTE} SELECT Export_File AS export_file, Sheet_Row AS sheet_row, account_clean, ts_utc, "
+    "sku_clean, duplicate_flag FROM f"
+)
+
+KEEP_FIRST_RECORDS_SQL = (
+    f"WITH {_KEYS_CTE} SELECT account_clean, ts_utc, sku_clean, Export_File AS export_file, "
+    "Sheet_Row AS sheet_row FROM f WHERE NOT duplicate_flag"
+)
+
+GROUP_USAGE_STATS_SQL = f"WITH {_KEYS_CTE} SELECT * FROM st"
+
+USAGE_ANOMALIES_SQL = (
+    f"WITH {_KEYS_CTE} SELECT Export_File AS export_file, Sheet_Row AS sheet_row, account_clean, sku_clean, "
+    "usage_seconds, usage_zscore, anomaly_flag FROM a"
+)
+
+SKU_USAGE_SUMMARY_SQL = (
+    f"WITH {_KEYS_CTE} SELECT sku_clean, CAST(count(*) AS BIGINT) AS records, "
+    "CAST(count_if(duplicate_flag) AS BIGINT) AS duplicates, CAST(count_if(anomaly_flag) AS BIGINT) AS spikes, "
+    "CAST(count_if(NOT duplicate_flag) AS BIGINT) AS kept FROM a GROUP BY sku_clean"
+)
+
+DEDUP_OUTCOME_SUMMARY_SQL = (
+    f"WITH {_KEYS_CTE} SELECT CAST(count(*) AS BIGINT) AS rows_in, CAST(28 AS INTEGER) AS columns_in, "
+    "CAST(count_if(NOT duplicate_flag) AS BIGINT) AS rows_out, CAST(30 AS INTEGER) AS columns_out, "
+    "CAST(count_if(duplicate_flag) AS BIGINT) AS duplicates_removed, "
+    "count_if(duplicate_flag) / NULLIF(count(*), 0) AS removed_share FROM f"
+)
+
+USAGE_SPIKE_REPORT_SQL = (
+    f"WITH {_KEYS_CTE} SELECT account_clean, sku_clean, CAST(count(*) AS BIGINT) AS kept_rows, "
+    "CAST(count_if(anomaly_flag) AS BIGINT) AS spikes, max(abs(usage_zscore)) AS max_abs_z, "
+    "max(usage_seconds) AS max_usage_seconds FROM a WHERE NOT duplicate_flag AND account_clean IS NOT NULL "
+    "AND sku_clean IS NOT NULL GROUP BY account_clean, sku_clean HAVING count_if(anomaly_flag) > 0"
+)
+
+ORACLE_SQL.update({
+    "clean_timestamps_utc": CLEAN_TIMESTAMPS_UTC_SQL,
+    "flag_duplicates": FLAG_DUPLICATES_SQL,
+    "keep_first_records": KEEP_FIRST_RECORDS_SQL,
+    "group_usage_stats": GROUP_USAGE_STATS_SQL,
+    "usage_anomalies": USAGE_ANOMALIES_SQL,
+    "sku_usage_summary": SKU_USAGE_SUMMARY_SQL,
+    "dedup_outcome_summary": DEDUP_OUTCOME_SUMMARY_SQL,
+    "usage_spike_report": USAGE_SPIKE_REPORT_SQL,
+})
