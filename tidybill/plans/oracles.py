@@ -218,9 +218,51 @@ _TS_VALUE = (
     "END"
 )
 
+_COST_CLASS = "[₹$€£¥A-Za-z" + _WS[1:-1] + "]"
+_COST_TEXT = f"regexp_replace(Cost, '{_COST_CLASS}', '', 'g')"
+_COST_UNIFIED = (
+    f"CASE WHEN instr({_COST_TEXT}, ',') > 0 AND instr({_COST_TEXT}, '.') > 0 THEN "
+    f"CASE WHEN instr({_COST_TEXT}, ',') < instr({_COST_TEXT}, '.') THEN replace({_COST_TEXT}, ',', '') "
+    f"ELSE replace(replace({_COST_TEXT}, '.', ''), ',', '.') END "
+    f"WHEN instr({_COST_TEXT}, ',') > 0 THEN replace({_COST_TEXT}, ',', '.') ELSE {_COST_TEXT} END"
+)
+_COST = (f"CASE WHEN {_missing('Cost', text.TOKENS_BASIC)} THEN NULL "
+         f"WHEN regexp_full_match({_COST_UNIFIED}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
+         f"THEN TRY_CAST({_COST_UNIFIED} AS DECIMAL(18,2)) END")
+_FX = (f"CASE WHEN {_missing('FX_Rate', text.TOKENS_WITH_NA)} THEN NULL "
+       f"WHEN regexp_full_match({_strip('FX_Rate')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+       f"THEN TRY_CAST({_strip('FX_Rate')} AS DECIMAL(12,4)) END")
+_DEPT = (f"CASE WHEN {_missing('Department', text.TOKENS_WITH_UNKNOWN)} THEN 'UNALLOCATED' ELSE "
+         + _case_map(f"translate({_upper_stripped('Department')}, ' -', '__')", vocab.DEPARTMENT_ALIASES,
+                     "'UNALLOCATED'") + " END")
+_PROJ = (f"CASE WHEN {_missing('Project', text.TOKENS_WITH_UNKNOWN)} THEN 'UNALLOCATED' ELSE "
+         + _case_map(f"translate({_upper_stripped('Project')}, '_ ', '--')", vocab.PROJECT_ALIASES,
+                     "'UNALLOCATED'") + " END")
+_OWNER_SEP = "(-|_|" + _WS + ")"
+_OWNER = (f"CASE WHEN {_missing('Tag_Owner', text.TOKENS_WITH_NA)} THEN 'UNTAGGED' ELSE "
+          f"regexp_replace(regexp_replace(lower({_strip('Tag_Owner')}), '^(team|grp|group){_OWNER_SEP}?', 'team-'), "
+          f"'{_OWNER_SEP}+', '-', 'g') END")
+_ENV = (f"CASE WHEN {_missing('Tag_Env', text.TOKENS_WITH_NA)} THEN 'UNTAGGED' ELSE "
+        + _case_map(_upper_stripped("Tag_Env"), vocab.ENV_ALIASES, "'UNKNOWN'") + " END")
+_RES_NORM = f"translate({_upper_stripped('Resource_ID')}, '_.', '--')"
+_RESOURCE = (f"CASE WHEN {_missing('Resource_ID', text.TOKENS_WITH_NA)} THEN NULL "
+             f"WHEN regexp_full_match({_RES_NORM}, 'RES-({'|'.join(vocab.RESOURCE_KINDS)})-[\\pL\\p{{Nl}}\\pM\\p{{Nd}}\\p{{Pc}}]+') "
+             f"THEN {_RES_NORM} ELSE 'INVALID-' || {_RES_NORM} END")
+_SKEW = _PARSE_NUM.format(x=_strip("Log_Skew_Seconds"))
+
+_CLEAN_EXTRA = (
+    f"{_COST} AS cost_clean, {_CURRENCY} AS currency_clean, {_FX} AS fx_clean, "
+    f"{_DEPT} AS department_clean, {_PROJ} AS project_clean, {_OWNER} AS owner_clean, {_ENV} AS env_clean, "
+    f"{_RESOURCE} AS resource_clean, "
+    f"CASE WHEN {_missing('Region', text.TOKENS_BASIC)} THEN NULL ELSE "
+    + _case_map(_REGION_NORM, vocab.REGION_ALIASES, f"lower({_REGION_NORM})") + " END AS region_clean, "
+    f"coalesce({_upper_stripped('SLA_Event')} IN ({_list(vocab.SLA_TRUE)}), false) AS sla_event, "
+    f"{_SKEW} AS skew_seconds"
+)
+
 _KEYS_CTE = (
     "r AS (SELECT Export_File, Sheet_Row, TS AS TS_stored, "
-    + ", ".join(f"{_nulled(c)} AS {c}" for c in ("Account", "TS", "SKU", "Usage", "Unit", "Cost"))
+    + ", ".join(f"{_nulled(c)} AS {c}" for c in S.EXPORT_COLUMNS)
     + " FROM usage_raw), "
     f"t0 AS (SELECT *, {_ts_sql('TS')} AS _t FROM r), "
     f"t1 AS (SELECT *, NOT {_missing('TS', text.TOKENS_BASIC)} AND regexp_full_match(_t, '{_SHAPE_SQL}') AS _t_ok "
@@ -239,7 +281,8 @@ _KEYS_CTE = (
                 f"translate({_upper_stripped('SKU')}, '_.', '--')")
     + " END AS sku_clean, "
     "TRY_CAST(trunc(" + _PARSE_NUM.format(x=_strip("replace(Usage, ',', '')"))
-    + f" * CAST({_UNIT} AS DOUBLE)) AS BIGINT) AS usage_seconds FROM t3), "
+    + f" * CAST({_UNIT} AS DOUBLE)) AS BIGINT) AS usage_seconds, "
+    + _CLEAN_EXTRA + " FROM t3), "
     "f AS (SELECT *, row_number() OVER (PARTITION BY account_clean, ts_utc, sku_clean "
     "ORDER BY Export_File, Sheet_Row) > 1 AS duplicate_flag FROM k), "
     "st AS (SELECT account_clean, sku_clean, CAST(count(usage_seconds) AS BIGINT) AS n_usage, "
@@ -247,7 +290,17 @@ _KEYS_CTE = (
     "WHERE account_clean IS NOT NULL AND sku_clean IS NOT NULL GROUP BY account_clean, sku_clean), "
     "z AS (SELECT f.*, (usage_seconds - mean_usage) / CASE WHEN std_usage = 0 THEN 1 ELSE std_usage END "
     "AS usage_zscore FROM f LEFT JOIN st USING (account_clean, sku_clean)), "
-    "a AS (SELECT *, coalesce(abs(usage_zscore) > 3, false) AS anomaly_flag FROM z)"
+    "a AS (SELECT *, coalesce(abs(usage_zscore) > 3, false) AS anomaly_flag FROM z), "
+    "ct AS (SELECT *, CASE WHEN cost_clean IS NULL THEN NULL WHEN currency_clean = 'INR' THEN cost_clean "
+    "WHEN currency_clean IN ('USD', 'EUR', 'GBP') THEN CASE WHEN fx_clean IS NULL THEN NULL "
+    "WHEN fx_clean = 0 THEN cost_clean ELSE TRY_CAST(round(cost_clean * fx_clean, 2) AS DECIMAL(18,2)) END "
+    "ELSE cost_clean END AS cost_inr, "
+    "CASE WHEN ts_utc IS NULL THEN NULL WHEN TRY_CAST(trunc(skew_seconds) AS BIGINT) IS NULL THEN ts_utc "
+    "ELSE ts_utc - to_seconds(TRY_CAST(trunc(skew_seconds) AS BIGINT)) END AS ts_corrected, "
+    "department_clean <> 'UNALLOCATED' AND project_clean <> 'UNALLOCATED' AS allocation_valid, "
+    "coalesce(usage_seconds < 300, false) AS is_idle, "
+    "NOT coalesce(starts_with(resource_clean, 'INVALID'), false) AS resource_valid "
+    "FROM a WHERE NOT duplicate_flag)"
 )
 
 CLEAN_TIMESTAMPS_UTC_SQL = (
@@ -302,3 +355,77 @@ ORACLE_SQL.update({
     "dedup_outcome_summary": DEDUP_OUTCOME_SUMMARY_SQL,
     "usage_spike_report": USAGE_SPIKE_REPORT_SQL,
 })
+
+
+SPEND_BY_ALLOCATION_SQL = (
+    f"WITH {_KEYS_CTE} SELECT department_clean, project_clean, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(sum(cost_inr) AS DECIMAL(28,2)) AS cost_inr_total, CAST(count_if(cost_inr IS NULL) AS BIGINT) "
+    "AS null_cost_rows, department_clean <> 'UNALLOCATED' AND project_clean <> 'UNALLOCATED' AS allocation_valid "
+    "FROM ct GROUP BY department_clean, project_clean"
+)
+
+UNALLOCATED_SPEND_BY_ACCOUNT_SQL = (
+    f"WITH {_KEYS_CTE}, g AS (SELECT account_clean, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(coalesce(sum(cost_inr), 0) AS DECIMAL(28,2)) AS cost_inr_total, "
+    "CAST(coalesce(sum(cost_inr) FILTER (WHERE NOT allocation_valid), 0) AS DECIMAL(28,2)) AS unallocated_inr, "
+    "CAST(count_if(NOT allocation_valid) AS BIGINT) AS unallocated_rows FROM ct GROUP BY account_clean) "
+    "SELECT *, CASE WHEN cost_inr_total <> 0 THEN CAST(unallocated_inr AS DOUBLE) / CAST(cost_inr_total AS DOUBLE) "
+    "END AS unallocated_share FROM g"
+)
+
+DAILY_COST_BY_ACCOUNT_SQL = (
+    f"WITH {_KEYS_CTE} SELECT account_clean, CAST(ts_corrected AS DATE) AS usage_date, "
+    "CAST(count(*) AS BIGINT) AS rows, CAST(sum(usage_seconds) AS BIGINT) AS usage_seconds_total, "
+    "CAST(sum(cost_inr) AS DECIMAL(28,2)) AS cost_inr_total, CAST(count_if(is_idle) AS BIGINT) AS idle_rows "
+    "FROM ct WHERE account_clean IS NOT NULL AND ts_corrected IS NOT NULL GROUP BY 1, 2"
+)
+
+CURRENCY_MIX_SQL = (
+    f"WITH {_KEYS_CTE} SELECT currency_clean, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(sum(cost_clean) AS DECIMAL(28,2)) AS cost_clean_total, CAST(sum(cost_inr) AS DECIMAL(28,2)) "
+    "AS cost_inr_total, CAST(count_if(cost_clean IS NOT NULL AND cost_inr IS NULL) AS BIGINT) AS lost_rows, "
+    "CAST(count_if(cost_clean IS NOT NULL AND currency_clean NOT IN ('INR', 'USD', 'EUR', 'GBP')) AS BIGINT) "
+    "AS passthrough_rows FROM ct GROUP BY currency_clean"
+)
+
+TOP_ACCOUNTS_BY_SPEND_SQL = (
+    f"WITH {_KEYS_CTE}, g AS (SELECT account_clean, CAST(sum(cost_inr) AS DECIMAL(28,2)) AS cost_inr_total, "
+    "CAST(count(*) AS BIGINT) AS rows FROM ct WHERE account_clean IS NOT NULL AND cost_inr IS NOT NULL "
+    "GROUP BY account_clean), ranked AS (SELECT CAST(row_number() OVER (ORDER BY cost_inr_total DESC, "
+    "account_clean) AS INTEGER) AS rank, account_clean, cost_inr_total, rows FROM g) "
+    "SELECT * FROM ranked WHERE rank <= 20"
+)
+
+TAG_COVERAGE_BY_ACCOUNT_SQL = (
+    f"WITH {_KEYS_CTE} SELECT account_clean, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count_if(owner_clean = 'UNTAGGED') AS BIGINT) AS untagged_owner_rows, "
+    "CAST(count_if(env_clean = 'UNTAGGED') AS BIGINT) AS untagged_env_rows, "
+    "CAST(count_if(env_clean = 'UNKNOWN') AS BIGINT) AS unknown_env_rows, "
+    "count_if(owner_clean <> 'UNTAGGED' AND env_clean IN ('PROD', 'DEV', 'STAGING', 'TEST')) / count(*) "
+    "AS fully_tagged_share FROM ct GROUP BY account_clean"
+)
+
+SLA_EVENTS_BY_REGION_DAY_SQL = (
+    f"WITH {_KEYS_CTE} SELECT region_clean, CAST(ts_corrected AS DATE) AS event_date, "
+    "CAST(count(*) AS BIGINT) AS rows, CAST(count_if(sla_event) AS BIGINT) AS sla_events, "
+    "count_if(sla_event) / count(*) AS sla_rate FROM ct WHERE ts_corrected IS NOT NULL GROUP BY 1, 2"
+)
+
+IDLE_RESOURCE_REPORT_SQL = (
+    f"WITH {_KEYS_CTE} SELECT resource_clean, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count_if(is_idle) AS BIGINT) AS idle_rows, count_if(is_idle) / count(*) AS idle_share, "
+    "CAST(coalesce(sum(cost_inr) FILTER (WHERE is_idle), 0) AS DECIMAL(28,2)) AS idle_cost_inr, "
+    "bool_and(is_idle) AS all_idle FROM ct WHERE resource_clean IS NOT NULL AND resource_valid "
+    "GROUP BY resource_clean"
+)
+
+ORACLE_SQL.update({
+    "spend_by_allocation": SPEND_BY_ALLOCATION_SQL,
+    "unallocated_spend_by_account": UNALLOCATED_SPEND_BY_ACCOUNT_SQL,
+    "daily_cost_by_account": DAILY_COST_BY_ACCOUNT_SQL,
+    "currency_mix": CURRENCY_MIX_SQL,
+    "top_accounts_by_spend": TOP_ACCOUNTS_BY_SPEND_SQL,
+    "tag_coverage_by_account": TAG_COVERAGE_BY_ACCOUNT_SQL,
+    "sla_events_by_region_day": SLA_EVENTS_BY_REGION_DAY_SQL,
+    "idle_resource_report": IDLE_RESOURCE_REPORT_SQL,
+})
