@@ -291,7 +291,7 @@ _KEYS_CTE = (
     "z AS (SELECT f.*, (usage_seconds - mean_usage) / CASE WHEN std_usage = 0 THEN 1 ELSE std_usage END "
     "AS usage_zscore FROM f LEFT JOIN st USING (account_clean, sku_clean)), "
     "a AS (SELECT *, coalesce(abs(usage_zscore) > 3, false) AS anomaly_flag FROM z), "
-    "ct AS (SELECT *, CASE WHEN cost_clean IS NULL THEN NULL WHEN currency_clean = 'INR' THEN cost_clean "
+    "allr AS (SELECT *, CASE WHEN cost_clean IS NULL THEN NULL WHEN currency_clean = 'INR' THEN cost_clean "
     "WHEN currency_clean IN ('USD', 'EUR', 'GBP') THEN CASE WHEN fx_clean IS NULL THEN NULL "
     "WHEN fx_clean = 0 THEN cost_clean ELSE TRY_CAST(round(cost_clean * fx_clean, 2) AS DECIMAL(18,2)) END "
     "ELSE cost_clean END AS cost_inr, "
@@ -299,8 +299,8 @@ _KEYS_CTE = (
     "ELSE ts_utc - to_seconds(TRY_CAST(trunc(skew_seconds) AS BIGINT)) END AS ts_corrected, "
     "department_clean <> 'UNALLOCATED' AND project_clean <> 'UNALLOCATED' AS allocation_valid, "
     "coalesce(usage_seconds < 300, false) AS is_idle, "
-    "NOT coalesce(starts_with(resource_clean, 'INVALID'), false) AS resource_valid "
-    "FROM a WHERE NOT duplicate_flag)"
+    "NOT coalesce(starts_with(resource_clean, 'INVALID'), false) AS resource_valid FROM a), "
+    "ct AS (SELECT * FROM allr WHERE NOT duplicate_flag)"
 )
 
 CLEAN_TIMESTAMPS_UTC_SQL = (
@@ -429,3 +429,29 @@ ORACLE_SQL.update({
     "sla_events_by_region_day": SLA_EVENTS_BY_REGION_DAY_SQL,
     "idle_resource_report": IDLE_RESOURCE_REPORT_SQL,
 })
+
+
+def _distinct_lines(select: str, where: str = "TRUE") -> str:
+    return (f"WITH {_KEYS_CTE} SELECT DISTINCT Export_File AS export_file, Sheet_Row AS sheet_row, {select} "
+            f"FROM allr WHERE {where}")
+
+
+CONVERT_COST_TO_INR_SQL = _distinct_lines("cost_clean, currency_clean, fx_clean, cost_inr")
+RESOURCE_ID_VALIDITY_SQL = _distinct_lines("resource_clean, resource_valid")
+ALLOCATION_VALIDITY_SQL = _distinct_lines("department_clean, project_clean, allocation_valid")
+IDLE_RESOURCE_FLAGS_SQL = _distinct_lines("usage_seconds, is_idle")
+CORRECT_CLOCK_SKEW_SQL = _distinct_lines("ts_utc, skew_seconds, ts_corrected AS ts_utc_corrected")
+LARGE_SKEW_ROWS_SQL = _distinct_lines("ts_utc, skew_seconds, ts_corrected AS ts_utc_corrected",
+                                      "abs(skew_seconds) > 60")
+TIMESTAMP_PARSE_FAILURES_SQL = _distinct_lines("TS_stored AS ts_raw",
+                                               f"{_nulled('TS_stored')} IS NOT NULL AND ts_utc IS NULL")
+
+ORACLE_SQL.update({
+    "convert_cost_to_inr": CONVERT_COST_TO_INR_SQL,
+    "resource_id_validity": RESOURCE_ID_VALIDITY_SQL,
+    "allocation_validity": ALLOCATION_VALIDITY_SQL,
+    "idle_resource_flags": IDLE_RESOURCE_FLAGS_SQL,
+    "correct_clock_skew": CORRECT_CLOCK_SKEW_SQL,
+    "large_skew_rows": LARGE_SKEW_ROWS_SQL,
+    "timestamp_parse_failures": TIMESTAMP_PARSE_FAILURES_SQL,
+})
