@@ -10,7 +10,7 @@ from tidybill.functions.text import (
     TOKENS_BASIC,
     TOKENS_EMPTY,
     TOKENS_WITH_NA,
-    WS_CLASS,
+    WS_CHARS,
     is_missing,
     lookup,
     strip_ws,
@@ -20,8 +20,8 @@ from tidybill.functions.text import (
 def clean_account_id(c: Column) -> Column:
     """Upper case; each whitespace character or underscore becomes a hyphen; ACCT<digits> gets a hyphen."""
     v = F.upper(strip_ws(c))
-    v = F.regexp_replace(v, r"(?U)(" + WS_CLASS + r"|_)", "-")
-    v = F.regexp_replace(v, r"(?U)(ACCT)(\d+)", "$1-$2")
+    v = F.translate(v, WS_CHARS + "_", "-" * (len(WS_CHARS) + 1))
+    v = F.when(v.contains("ACCT"), F.regexp_replace(v, r"(?U)(ACCT)(\d+)", "$1-$2")).otherwise(v)
     return F.when(~is_missing(c, TOKENS_WITH_NA), v)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from tidybill.functions.text import (
     PLAIN_NUMBER,
     TOKENS_BASIC,
     TOKENS_WITH_NA,
+    WS_CHARS,
     is_missing,
     lookup,
     strip_ws,
 )
 
 MONEY = "decimal(18,2)"
+# Characters deleted from cost text: currency symbols, ASCII letters and whitespace.
+COST_NOISE = "₹$€£¥" + string.ascii_letters + WS_CHARS
 RATE = "decimal(12,4)"
 
 
@@ -38,7 +43,7 @@ def clean_cost(c: Column) -> Column:
     Symbols, ASCII letters and whitespace are deleted. With both separators present the
     first one is the grouping mark; a comma alone is a decimal mark.
     """
-    s = F.regexp_replace(c, r"(?U)[₹$€£¥A-Za-z\s\x1c-\x1f]", "")
+    s = F.translate(c, COST_NOISE, "")
     comma = F.instr(s, ",")
     dot = F.instr(s, ".")
     unified = (

@@ -28,7 +28,12 @@ TOKENS_WITH_UNKNOWN = ("", "N/A", "na", "unknown", "UNKNOWN")
 # Unicode whitespace as the cleaners understand it: Java's Unicode \s plus the four
 # ASCII information separators, which is what a Unicode-aware strip() removes.
 WS_CLASS = r"[\s\x1c-\x1f]"
-_EDGE_WS = r"(?U)^" + WS_CLASS + r"+|" + WS_CLASS + r"+$"
+# The same characters as a plain set, for character-set trimming and translation.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -42,8 +47,11 @@ def reader_nulls(c: Column) -> Column:
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing Unicode whitespace (tabs and separators included)."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove leading and trailing Unicode whitespace (tabs and separators included).
+
+    A character-set trim, not a regular expression: it runs in every cleaner.
+    """
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_missing(c: Column, tokens: Iterable[str]) -> Column:
