@@ -368,9 +368,8 @@ def write_clean_csv(spark, base_dir):
 
 
 def data_quality_report(spark, base_dir):
-    """The nine checks on the clean table, which is checkpointed once since two aggregates read it."""
-    session.checkpoint_root(spark)
-    return quality.quality_report(clean_table(spark, base_dir).checkpoint(eager=True))
+    """The nine checks on the clean table, in one pass over it."""
+    return quality.quality_report(clean_table(spark, base_dir))
 
 
 def clean_table_null_report(spark, base_dir):
