@@ -137,3 +137,15 @@ def test_empty_table_rates_fail(spark):
     checks = {r["check"]: r for r in quality.quality_report(table).collect()}
     assert checks["ts_present_rate"]["observed"] is None and checks["ts_present_rate"]["passed"] is False
     assert checks["no_null_account"]["passed"] is True
+
+
+def test_clean_table_does_not_depend_on_partitioning(spark, tiny_dir):
+    import os
+
+    from tidybill.sources.raw import read_usage_parquet, with_reader_nulls
+
+    raw = read_usage_parquet(spark, os.path.join(tiny_dir, "usage_raw.parquet"))
+    one = billing.clean_table(billing.cleaned_rows(with_reader_nulls(raw.repartition(1))))
+    many = billing.clean_table(billing.cleaned_rows(with_reader_nulls(raw.repartition(7, "Account"))))
+    assert one.count() == many.count()
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
