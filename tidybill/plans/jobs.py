@@ -271,6 +271,28 @@ def duplicate_groups_report(spark, base_dir):
         c(f"_last.{S.FILE}").alias("last_file"), c(f"_last.{S.LINE}").alias("last_row"))
 
 
+def restated_spend(spark, base_dir):
+    """Re-emitted records whose latest line carries a different INR cost than the kept line.
+
+    Per (account, UTC time, SKU) group with more than one line: the kept (earliest) line's
+    cost, the latest line's cost and their difference, to size billing corrections. One
+    aggregate per group, combined map-side.
+    """
+    cleaned = _cleaned(spark, base_dir)
+    line = [c(x) for x in S.LINE_ORDER]
+    groups = cleaned.groupBy(*S.DEDUP_KEYS).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min(F.struct(*line, c("Cost_INR").alias("cost"))).alias("_first"),
+        F.max(F.struct(*line, c("Cost_INR").alias("cost"))).alias("_last"))
+    kept, latest = c("_first.cost"), c("_last.cost")
+    restated = groups.where((c("n_rows") > 1) & ~kept.eqNullSafe(latest))
+    return restated.select(
+        c("Account_Clean").alias("account_clean"), c("TS_UTC").alias("ts_utc"), c("SKU_Clean").alias("sku_clean"),
+        c("n_rows").cast("bigint"), kept.alias("kept_cost_inr"), latest.alias("latest_cost_inr"),
+        (latest - kept).cast("decimal(19,2)").alias("delta_inr"),
+        c(f"_first.{S.FILE}").alias("kept_file"), c(f"_last.{S.FILE}").alias("latest_file"))
+
+
 def sku_usage_summary(spark, base_dir):
     """Per SKU: records, duplicates, spikes and kept rows, from aggregates only.
 

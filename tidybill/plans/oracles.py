@@ -455,3 +455,17 @@ ORACLE_SQL.update({
     "large_skew_rows": LARGE_SKEW_ROWS_SQL,
     "timestamp_parse_failures": TIMESTAMP_PARSE_FAILURES_SQL,
 })
+
+
+RESTATED_SPEND_SQL = (
+    f"WITH {_KEYS_CTE}, w AS (SELECT account_clean, ts_utc, sku_clean, "
+    "count(*) OVER g AS n_rows, first_value(cost_inr) OVER g AS kept_cost_inr, "
+    "last_value(cost_inr) OVER g AS latest_cost_inr, first_value(Export_File) OVER g AS kept_file, "
+    "last_value(Export_File) OVER g AS latest_file FROM allr WINDOW g AS (PARTITION BY account_clean, ts_utc, "
+    "sku_clean ORDER BY Export_File, Sheet_Row ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) "
+    "SELECT DISTINCT account_clean, ts_utc, sku_clean, CAST(n_rows AS BIGINT) AS n_rows, kept_cost_inr, "
+    "latest_cost_inr, CAST(latest_cost_inr - kept_cost_inr AS DECIMAL(19,2)) AS delta_inr, kept_file, latest_file "
+    "FROM w WHERE n_rows > 1 AND kept_cost_inr IS DISTINCT FROM latest_cost_inr"
+)
+
+ORACLE_SQL["restated_spend"] = RESTATED_SPEND_SQL
