@@ -571,14 +571,31 @@ def unallocated_spend_by_account(spark, base_dir):
         .alias("unallocated_share"))
 
 
+def _keyed_groups(df: DataFrame, keys, aggs, present) -> DataFrame:
+    """Group by ``keys`` and keep only groups whose rows satisfy ``present``.
+
+    ``present`` depends only on the keys, so a group's rows all satisfy it or none do.
+    Testing it as an aggregate, after grouping, keeps Catalyst from pushing the test
+    down into the cleaning projection, where it would inline the whole time parser
+    into a filter.
+    """
+    out = df.groupBy(*keys).agg(*aggs, F.max(present).alias("_present"))
+    return out.where(c("_present")).drop("_present")
+
+
+def _utc_date(spark, ts):
+    return F.to_date(F.to_utc_timestamp(ts, _zone(spark)))
+
+
 def daily_cost_by_account(spark, base_dir):
-    t = clean_table(spark, base_dir).where(c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull())
-    day = F.to_date(F.to_utc_timestamp(c("TS_UTC_Corrected"), _zone(spark)))
-    return t.groupBy(c("Account_Clean").alias("account_clean"), day.alias("usage_date")).agg(
+    t = clean_table(spark, base_dir)
+    present = c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull()
+    return _keyed_groups(t, [c("Account_Clean").alias("account_clean"),
+                             _utc_date(spark, c("TS_UTC_Corrected")).alias("usage_date")], [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum("Usage_Seconds").cast("bigint").alias("usage_seconds_total"),
         F.sum("Cost_INR").cast("decimal(28,2)").alias("cost_inr_total"),
-        F.count_if(c("Is_Idle_Resource")).cast("bigint").alias("idle_rows"))
+        F.count_if(c("Is_Idle_Resource")).cast("bigint").alias("idle_rows")], present)
 
 
 def _zone(spark) -> str:
@@ -613,10 +630,11 @@ def tag_coverage_by_account(spark, base_dir):
 
 
 def sla_events_by_region_day(spark, base_dir):
-    t = clean_table(spark, base_dir).where(c("TS_UTC_Corrected").isNotNull())
-    day = F.to_date(F.to_utc_timestamp(c("TS_UTC_Corrected"), _zone(spark)))
-    agg = t.groupBy(c("Region_Clean").alias("region_clean"), day.alias("event_date")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(c("SLA_Event_Clean")).alias("sla_events"))
+    t = clean_table(spark, base_dir)
+    agg = _keyed_groups(t, [c("Region_Clean").alias("region_clean"),
+                            _utc_date(spark, c("TS_UTC_Corrected")).alias("event_date")], [
+        F.count(F.lit(1)).alias("rows"), F.count_if(c("SLA_Event_Clean")).alias("sla_events")],
+        c("TS_UTC_Corrected").isNotNull())
     return agg.select("region_clean", "event_date", c("rows").cast("bigint"), c("sla_events").cast("bigint"),
                       (c("sla_events") / c("rows")).cast("double").alias("sla_rate"))
 
@@ -658,11 +676,12 @@ def approx_usage_quantiles(spark, base_dir, accuracy: int = 10000):
 
 
 def approx_daily_resources(spark, base_dir, rsd: float = 0.01):
-    t = clean_table(spark, base_dir).where(c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull())
-    day = F.to_date(F.to_utc_timestamp(c("TS_UTC_Corrected"), _zone(spark)))
-    return t.groupBy(c("Account_Clean").alias("account_clean"), day.alias("usage_date")).agg(
+    t = clean_table(spark, base_dir)
+    present = c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull()
+    return _keyed_groups(t, [c("Account_Clean").alias("account_clean"),
+                             _utc_date(spark, c("TS_UTC_Corrected")).alias("usage_date")], [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct("Resource_ID_Clean", rsd).cast("bigint").alias("resources_approx"))
+        F.approx_count_distinct("Resource_ID_Clean", rsd).cast("bigint").alias("resources_approx")], present)
 
 
 # ---------------------------------------------------------------- dimension tables
