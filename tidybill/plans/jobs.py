@@ -341,9 +341,12 @@ def usage_spike_model(spark, base_dir, cutoff: str = SPIKE_MODEL_CUTOFF):
     cleaned = _cleaned(spark, base_dir)
     kept = dedup.keep_first(cleaned)
     cutoff_ts = F.try_to_timestamp(F.lit(cutoff + "+00:00"), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    training = kept.where(c("TS_UTC_Corrected") < cutoff_ts)
+    # Usage outside the training window is masked rather than filtered out, so the test
+    # on the parsed time is not pushed down into the cleaning projection.
+    training = kept.withColumn("_train_usage", F.when(c("TS_UTC_Corrected") < cutoff_ts, c("Usage_Seconds")))
+    norms = anomaly.group_usage_stats(training, value="_train_usage").where(c("n_usage") > 0)
     norms_path = session.work_dir(spark, "spike-norms")
-    anomaly.group_usage_stats(training).write.mode("overwrite").parquet(norms_path)
+    norms.write.mode("overwrite").parquet(norms_path)
     norms = spark.read.parquet(norms_path)
     scored_rows = kept.where((c("TS_UTC_Corrected") >= cutoff_ts) & c("Account_Clean").isNotNull()
                              & c("SKU_Clean").isNotNull() & c("Usage_Seconds").isNotNull())
