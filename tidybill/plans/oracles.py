@@ -469,3 +469,35 @@ RESTATED_SPEND_SQL = (
 )
 
 ORACLE_SQL["restated_spend"] = RESTATED_SPEND_SQL
+
+
+_ACCOUNT = (f"CASE WHEN {_missing('Account', text.TOKENS_WITH_NA)} THEN NULL ELSE "
+            f"regexp_replace(regexp_replace({_upper_stripped('Account')}, '({_WS}|_)', '-', 'g'), "
+            "'(ACCT)([0-9]+)', '\\1-\\2', 'g') END")
+_INCIDENT = (f"CASE WHEN {_missing('Incident_ID', text.TOKENS_WITH_NA)} THEN NULL ELSE "
+             f"regexp_replace(regexp_replace({_upper_stripped('Incident_ID')}, '^(INCIDENT|INCI)[-_]?([0-9]+)$', "
+             "'INC-\\2'), '^INC([0-9]+)$', 'INC-\\1') END")
+_VERSION = (f"CASE WHEN {_missing('Price_Version', text.TOKENS_BASIC)} THEN 'UNKNOWN' ELSE "
+            f"regexp_replace(regexp_replace({_upper_stripped('Price_Version')}, '^V?([0-9]+)(\\.0)?$', 'V\\1'), "
+            "'^([0-9]{4})-?(Q[0-9])$', '\\1-\\2') END")
+
+CLEAN_ACCOUNT_IDS_SQL = _per_line(["Account"], f"Account_stored AS account_raw, {_ACCOUNT} AS account_clean")
+CLEAN_COSTS_SQL = _per_line(["Cost"], f"Cost_stored AS cost_raw, {_COST} AS cost_clean")
+CLEAN_FX_RATES_SQL = _per_line(["FX_Rate"], f"FX_Rate_stored AS fx_raw, {_FX} AS fx_clean")
+CLEAN_TAG_OWNER_SQL = _per_line(["Tag_Owner"], f"Tag_Owner_stored AS owner_raw, {_OWNER} AS owner_clean")
+CLEAN_RESOURCE_IDS_SQL = _per_line(["Resource_ID"],
+                                   f"Resource_ID_stored AS resource_raw, {_RESOURCE} AS resource_clean")
+CLEAN_INCIDENT_IDS_SQL = _per_line(["Incident_ID"],
+                                   f"Incident_ID_stored AS incident_raw, {_INCIDENT} AS incident_clean")
+CLEAN_PRICE_VERSIONS_SQL = _per_line(["Price_Version"],
+                                     f"Price_Version_stored AS version_raw, {_VERSION} AS version_clean")
+
+ORACLE_SQL.update({
+    "clean_account_ids": CLEAN_ACCOUNT_IDS_SQL,
+    "clean_costs": CLEAN_COSTS_SQL,
+    "clean_fx_rates": CLEAN_FX_RATES_SQL,
+    "clean_tag_owner": CLEAN_TAG_OWNER_SQL,
+    "clean_resource_ids": CLEAN_RESOURCE_IDS_SQL,
+    "clean_incident_ids": CLEAN_INCIDENT_IDS_SQL,
+    "clean_price_versions": CLEAN_PRICE_VERSIONS_SQL,
+})
