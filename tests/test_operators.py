@@ -149,3 +149,21 @@ def test_clean_table_does_not_depend_on_partitioning(spark, tiny_dir):
     many = billing.clean_table(billing.cleaned_rows(with_reader_nulls(raw.repartition(7, "Account"))))
     assert one.count() == many.count()
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_spike_model_scores_later_rows_against_earlier_norms(spark):
+    rows = [base_row(Usage="100", TS=f"2025-04-{d:02d} 10:00") for d in range(1, 11)]
+    rows.append(base_row(Usage="1000", TS="2025-04-20 10:00"))  # training spike, never scored
+    rows.append(base_row(Usage="1000", TS="2025-05-02 10:00"))
+    rows.append(base_row(Usage="100", TS="2025-05-03 10:00"))
+    rows.append(base_row(Usage="50", TS="2025-05-04 10:00", SKU="VM-STD-4"))  # no model for this pair
+    rows.append(base_row(Usage="70", TS="TBD"))  # untimed: neither trained on nor scored
+    kept = dedup.keep_first(billing.cleaned_rows(raw_frame(spark, rows)))
+    at = anomaly.utc_instant("2025-05-01 00:00:00")
+    norms = anomaly.fit_spike_norms(kept, at).collect()
+    assert [(r.n_usage, round(r.mean_usage, 6)) for r in norms] == [(11, round(2000 / 11, 6))]
+    scored = {r.Usage_Seconds: (r.Usage_ZScore, r.Anomaly_Flag)
+              for r in anomaly.score_after(kept, spark.createDataFrame(norms), at).collect()}
+    assert set(scored) == {1000, 100, 50}
+    assert scored[50] == (None, False)
+    assert scored[1000][1] is True and scored[100][1] is False

@@ -338,19 +338,11 @@ SPIKE_MODEL_CUTOFF = "2025-05-01 00:00:00"
 
 def usage_spike_model(spark, base_dir, cutoff: str = SPIKE_MODEL_CUTOFF):
     """Fit per (account, SKU) norms on kept rows before ``cutoff`` (UTC), store them, score later rows."""
-    cleaned = _cleaned(spark, base_dir)
-    kept = dedup.keep_first(cleaned)
-    cutoff_ts = F.try_to_timestamp(F.lit(cutoff + "+00:00"), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    # Usage outside the training window is masked rather than filtered out, so the test
-    # on the parsed time is not pushed down into the cleaning projection.
-    training = kept.withColumn("_train_usage", F.when(c("TS_UTC_Corrected") < cutoff_ts, c("Usage_Seconds")))
-    norms = anomaly.group_usage_stats(training, value="_train_usage").where(c("n_usage") > 0)
+    kept = dedup.keep_first(_cleaned(spark, base_dir))
+    at = anomaly.utc_instant(cutoff)
     norms_path = session.work_dir(spark, "spike-norms")
-    norms.write.mode("overwrite").parquet(norms_path)
-    norms = spark.read.parquet(norms_path)
-    scored_rows = kept.where((c("TS_UTC_Corrected") >= cutoff_ts) & c("Account_Clean").isNotNull()
-                             & c("SKU_Clean").isNotNull() & c("Usage_Seconds").isNotNull())
-    scored = anomaly.score_usage(scored_rows, norms)
+    anomaly.fit_spike_norms(kept, at).write.mode("overwrite").parquet(norms_path)
+    scored = anomaly.score_after(kept, spark.read.parquet(norms_path), at)
     return scored.select(*_line_keys(), c("Account_Clean").alias("account_clean"), c("SKU_Clean").alias("sku_clean"),
                          c("Usage_Seconds").alias("usage_seconds"), c("Usage_ZScore").alias("zscore"),
                          c("Anomaly_Flag").alias("is_spike"))
