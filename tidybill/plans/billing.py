@@ -67,3 +67,17 @@ def dedup_outcome(cleaned: DataFrame, columns_in: int, columns_out: int = len(S.
         (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
         F.try_divide(F.col("rows_in") - F.col("rows_out"), F.col("rows_in")).cast("double").alias("removed_share"),
     )
+
+
+def written_outcome(raw: DataFrame, written: DataFrame, columns_in: int,
+                    columns_out: int = len(S.CLEAN_COLUMNS)) -> DataFrame:
+    """Rows in (raw rows) and rows out (rows of the written table) in one pass over both."""
+    marks = (raw.select(F.lit(1).alias("_in"), F.lit(0).alias("_out"))
+             .unionByName(written.select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))))
+    counts = marks.agg(F.coalesce(F.sum("_in"), F.lit(0)).cast("bigint").alias("rows_in"),
+                       F.coalesce(F.sum("_out"), F.lit(0)).cast("bigint").alias("rows_out"))
+    return counts.select(
+        "rows_in", F.lit(columns_in).cast("int").alias("columns_in"), "rows_out",
+        F.lit(columns_out).cast("int").alias("columns_out"),
+        (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
+        F.try_divide(F.col("rows_in") - F.col("rows_out"), F.col("rows_in")).cast("double").alias("removed_share"))

@@ -350,19 +350,19 @@ def usage_spike_model(spark, base_dir, cutoff: str = SPIKE_MODEL_CUTOFF):
 
 # ---------------------------------------------------------------- the main job
 
-def run_clean_billing(spark: SparkSession, cleaned: DataFrame, columns_in: int, out_dir: str,
+def run_clean_billing(spark: SparkSession, raw: DataFrame, columns_in: int, out_dir: str,
                       order=S.LINE_ORDER) -> dict:
     """Build, write and check the clean table; the save never depends on the checks.
 
-    Writes the table as headed CSV to ``out_dir``, then the quality report over the
-    written table and the rows-in/rows-out summary beside it. Returns the written
-    table (read back), the report and the summary.
+    ``raw`` holds the raw rows with reader markers applied. Writes the table as headed CSV
+    to ``out_dir``, then the quality report over the written table and the rows-in/rows-out
+    summary beside it. Returns the written table (read back), the report and the summary.
     """
-    table = billing.clean_table(cleaned, order)
+    table = billing.clean_table(billing.cleaned_rows(raw), order)
     csv_io.write_clean_csv(table, out_dir)
     written = csv_io.read_clean_csv(spark, out_dir)
     quality.quality_report(written).write.mode("overwrite").parquet(out_dir + "-quality")
-    billing.dedup_outcome(cleaned, columns_in, order=order).write.mode("overwrite").parquet(out_dir + "-summary")
+    billing.written_outcome(raw, written, columns_in).write.mode("overwrite").parquet(out_dir + "-summary")
     return {"table": written, "quality": spark.read.parquet(out_dir + "-quality"),
             "summary": spark.read.parquet(out_dir + "-summary")}
 
@@ -371,9 +371,8 @@ def clean_billing_table(spark, base_dir):
     """The main job: raw export -> clean table written as CSV, checked, returned as written."""
     stored = _stored(spark, base_dir)
     columns_in = len([x for x in stored.columns if x != S.COPY_ID])
-    cleaned = billing.cleaned_rows(with_reader_nulls(stored))
     out = session.work_dir(spark, "clean-billing")
-    return run_clean_billing(spark, cleaned, columns_in, out)["table"]
+    return run_clean_billing(spark, with_reader_nulls(stored), columns_in, out)["table"]
 
 
 def write_clean_csv(spark, base_dir):
@@ -411,10 +410,10 @@ def scan_workbooks(spark, base_dir):
 def clean_billing_from_workbooks(spark, base_dir):
     """Every workbook's data sheet -> clean table, written as CSV and checked; skipped files listed."""
     decoded = _decoded_workbooks(spark, base_dir)
-    cleaned = billing.cleaned_rows(wb.workbook_rows(decoded))
     out = session.work_dir(spark, "clean-billing-workbooks")
     wb.skipped_workbooks(decoded).write.mode("overwrite").parquet(out + "-skipped")
-    result = run_clean_billing(spark, cleaned, len(S.EXPORT_COLUMNS) + 2, out, order=(wb.PATH, wb.ROW, S.COPY_ID))
+    result = run_clean_billing(spark, wb.workbook_rows(decoded), len(S.EXPORT_COLUMNS) + 2, out,
+                               order=(wb.PATH, wb.ROW, S.COPY_ID))
     return result["table"]
 
 
