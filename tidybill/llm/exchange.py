@@ -8,6 +8,8 @@ and equal windows have equal minimisers. Two passes keep the traffic small:
    documents share costs a row for each part, not for each document;
 2. only runs whose minimiser was seen twice send their text, each distinct text once for each part.
 
+Documents whose whole text an earlier one has are known to repeat in full, and send nothing in the second pass.
+
 Parts are sets of documents of about ``PART_BYTES`` of text, dealt by the hash of the id. Places are
 unit numbers counted through a part, in the order of (id, text); the order is the same in each pass.
 Null ids come first and count as one document.
@@ -28,6 +30,10 @@ from tidybill.llm.text import Texts, byte_units, cover, hash_runs, sliding_min,
 
 PART_BYTES = 8 << 20
 NO_ID = -(2**63)
+#: Keys have 48 bits; keys that meet by chance only send text that turns out not to repeat.
+KEY_SHIFT = np.uint64(16)
+#: Bits of a key that deal out text.
+DEAL_BITS = 2**24 - 1
 RUN_SCHEMA = "key bigint, packed binary, part int, doc bigint, place bigint, size bigint"
 SPAN_SCHEMA = "part int, first bigint, last bigint"
 
@@ -50,7 +56,7 @@ class Windows:
         # The low bits hold the place, so the leftmost of equal hashes wins; texts are shorter than 2**31.
         low = np.uint64(2**31 - 1)
         place = sliding_min((hashes & ~low) | np.arange(len(hashes), dtype=np.uint64), self.length - self.core + 1) & low
-        least = hashes[place].view(np.int64)
+        least = (hashes[place] >> KEY_SHIFT).view(np.int64)
         whole = np.repeat(offsets[1:], np.diff(offsets))[:len(least)] - np.arange(len(least)) >= self.length
         first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (whole[1:] != whole[:-1])][:len(least)])
         last = np.r_[first[1:], len(least)][:len(first)] - 1
@@ -112,7 +118,8 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
     def runs(part: pa.Table, known: pa.Table) -> pa.Table:
         if not part.num_rows:
             return pa.table({"key": [], "packed": [], "part": [], "doc": [], "place": [], "size": []}, schema=RUN_ARROW)
-        part, known = ordered(part), np.sort(known["key"].to_numpy())
+        copies, known = np.sort(known["copy"].drop_null().to_numpy()), np.sort(known["key"].drop_null().to_numpy())
+        part = ordered(part)
         texts, docs = Texts.of(part["text"]), part["doc"].to_numpy()
         unit, found = 0, []
         for lo, x in texts.slices():
@@ -123,12 +130,14 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
         wanted = ((times > 1) | _isin_sorted(distinct, known))[number]
         if within:
             wanted |= np.concatenate([f[3][3] for f in found])
-        done, rows = 0, []
+        done, rows, copied = 0, [], []
         for lo, x, unit, (key, first, last, _) in found:
-            take = wanted[done:done + len(key)]
-            done += len(key)
-            key, first, last = key[take], first[take], last[take]
             doc = docs[lo + np.searchsorted(windows.offsets(x), first, "right") - 1]
+            copy = _isin_sorted(doc, copies)
+            copied.append((first[copy] + unit, last[copy] + unit + windows.length))
+            take = wanted[done:done + len(key)] & ~copy
+            done += len(key)
+            key, first, last, doc = key[take], first[take], last[take], doc[take]
             rows.append((key, windows.pack(x, first, last), doc, first + unit, last - first + 1))
         key, doc, place, size = (np.concatenate([r[i] for r in rows]) for i in (0, 2, 3, 4))
         packed = pa.concat_arrays([r[1] for r in rows])
@@ -137,17 +146,22 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
         leader = leader[number] if len(number) else leader
         earlier = (leader < np.arange(len(number))) if within else (doc[leader] < doc)
         # A copy of an earlier run of this part is known to repeat: only its span goes on, to any task.
-        ends = place[earlier] + size[earlier] - 1 + windows.length
-        start, end = spans_of(cover(int(ends[-1]) if len(ends) else 0, place[earlier], ends))
+        copied.append((place[earlier], place[earlier] + size[earlier] - 1 + windows.length))
+        starts, ends = (np.concatenate([c[i] for c in copied]) for i in (0, 1))
+        start, end = spans_of(cover(int(ends.max(initial=0)), starts, ends))
         n, here = len(start), part["part"][0].as_py()
         rest = np.flatnonzero(~earlier)
         return pa.table({
-            "key": np.r_[key[rest], start * 1_000_003 + here], "packed": pa.concat_arrays([packed.take(pa.array(rest)), pa.nulls(n, pa.large_binary())]).cast(pa.binary()),
+            "key": np.r_[key[rest], start * 1_000_003 + here] & DEAL_BITS, "packed": pa.concat_arrays([packed.take(pa.array(rest)), pa.nulls(n, pa.large_binary())]).cast(pa.binary()),
             "part": np.full(len(rest) + n, here, np.int32), "doc": np.r_[doc[rest], np.zeros(n, np.int64)],
             "place": np.r_[place[rest], start], "size": np.r_[size[rest], end - start]}, schema=RUN_ARROW)
 
     twice = parts.groupBy("part").applyInArrow(minimisers, "key bigint, part int").repartition("key").mapInArrow(shared, "part int, key bigint")
-    sent = parts.groupBy("part").cogroup(twice.groupBy("part")).applyInArrow(runs, RUN_SCHEMA)
+    whole = parts.select("part", "doc", F.md5(F.col("text").cast("binary")).alias("digest"))
+    first = whole.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
+    copies = whole.join(first, "digest").where("doc > first").select("part", F.lit(None).cast("bigint").alias("key"), F.col("doc").alias("copy"))
+    known = twice.withColumn("copy", F.lit(None).cast("bigint")).unionByName(copies)
+    sent = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(runs, RUN_SCHEMA)
     return sent.repartition("key").sortWithinPartitions(order).mapInArrow(compare, SPAN_SCHEMA)
 
 
