@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidybill.llm.language import predict_languages
 from tidybill.llm.mixture import mix_sources
 from tidybill.llm.packing import token_batches
 from tidybill.llm.passages import remove_repeated_passages
 from tidybill.llm.repetition import quality_rules
 from tidybill.llm.sharding import byte_shards
+from tidybill.llm.signatures import compare_with_edits
 from tidybill.llm.simhash import simhash_groups
 from tidybill.llm.suffix_index import remove_repeated_bytes
+from tidybill.llm.warc import read_records, write_archives
+from tidybill.session import work_dir
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +61,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches of at most 65,536 padded tokens in sixteen length buckets."""
     return token_batches(_documents(spark, folder), buckets=16, token_budget=65_536)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC archives and reads them back through the index."""
+    out = work_dir(spark, "warc")
+    index = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), out, min_bytes=0)
+    records = read_records(index, out).select("page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("bigint").alias("own_bytes"))
+    stored = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("_id")).agg(F.first("own_bytes").alias("stored_bytes"))
+    return records.join(stored, F.col("refers_to") == F.col("_id"), "left").select(
+        "page_id", F.coalesce("own_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+
+
+def edited_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far signatures tell an edited copy of each document from an unrelated document."""
+    return compare_with_edits(_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = predict_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
