@@ -60,9 +60,10 @@ def is_missing(c: Column, tokens: Iterable[str]) -> Column:
 
 
 def plain_number(c: Column) -> Column:
-    """Trim and read a plain decimal number as double; anything else (inf, nan, 1_000) is NULL."""
+    """Trim and read a plain decimal number as double; anything else (inf, nan, 1_000, 1e400) is NULL."""
     t = strip_ws(c)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def lookup(mapping: dict[str, str], key: Column) -> Column:

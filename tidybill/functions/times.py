@@ -19,8 +19,8 @@ from tidybill.functions import vocab
 from tidybill.functions.text import TOKENS_BASIC, is_missing, strip_ws
 
 _SHAPE = (
-    r"^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}))"
-    r"(?:([ T])([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:\.[0-9]+)?"
+    r"^(?:((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})|([0-9]{2})/([0-9]{2})/((?!0000)[0-9]{4}))"
+    r"(?:([ T])([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?(?:\.[0-9]+)?"
     r" ?(Z|UTC|GMT|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
 )
 _FIELDS = "|".join(f"${i}" for i in range(1, 12))

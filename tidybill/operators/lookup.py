@@ -1,8 +1,6 @@
-"""Dimension-table lookups (catalog, region aliases, organisation master) with checked broadcasts.
+"""Dimension-table lookups: product catalog, region aliases, organisation master.
 
-A dimension is broadcast only after its row count is checked against a bound; above
-the bound the join falls back to a shuffle join. The counted frames are the small
-dimension tables, never the fact rows.
+The joins carry no hint: Spark broadcasts a dimension by its measured size, or shuffles it.
 """
 
 from __future__ import annotations
@@ -14,14 +12,6 @@ from tidybill.functions.categories import department_key, normalise_region, proj
 from tidybill.functions.identifiers import normalise_sku
 from tidybill.functions import vocab
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` hinted for broadcast when it has at most ``max_rows`` rows; otherwise unchanged."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def sku_catalog_index(catalog: DataFrame) -> DataFrame:
     """Normalised alias -> the matching catalog row with the smallest SKU (binary order)."""
@@ -35,7 +25,7 @@ def sku_catalog_index(catalog: DataFrame) -> DataFrame:
 
 def resolve_skus(rows: DataFrame, raw_col: str, catalog: DataFrame) -> DataFrame:
     """Add sku_norm, sku, service, resource_kind and in_catalog from the catalog table."""
-    index = checked_broadcast(sku_catalog_index(catalog))
+    index = sku_catalog_index(catalog)
     with_norm = rows.withColumn("sku_norm", normalise_sku(F.col(raw_col)))
     joined = with_norm.join(index, with_norm["sku_norm"] == index["_alias"], "left")
     return (joined.withColumn("in_catalog", F.col("_alias").isNotNull())
@@ -45,8 +35,7 @@ def resolve_skus(rows: DataFrame, raw_col: str, catalog: DataFrame) -> DataFrame
 
 def resolve_regions(rows: DataFrame, raw_col: str, aliases: DataFrame) -> DataFrame:
     """Add region (slug, or normalised text lower-cased) and matched from the alias table."""
-    index = checked_broadcast(aliases.select(F.col("alias").alias("_alias"), F.col("region").alias("_slug"))
-                              .dropDuplicates(["_alias"]))
+    index = aliases.groupBy(F.col("alias").alias("_alias")).agg(F.min("region").alias("_slug"))
     with_norm = rows.withColumn("_norm", normalise_region(F.col(raw_col)))
     joined = with_norm.join(index, with_norm["_norm"] == index["_alias"], "left")
     return (joined.withColumn("matched", F.col("_alias").isNotNull())
@@ -60,12 +49,10 @@ def resolve_allocation(rows: DataFrame, department_col: str, project_col: str, m
     An active match gives its canonical value; no match or an inactive one gives UNALLOCATED.
     """
     keys = master.select("key_kind", "alias", "canonical", "active").distinct()
-    depts = checked_broadcast(keys.where(F.col("key_kind") == "DEPARTMENT")
-                              .select(F.col("alias").alias("_d_alias"), F.col("canonical").alias("_d_canon"),
-                                      F.col("active").alias("_d_active")))
-    projs = checked_broadcast(keys.where(F.col("key_kind") == "PROJECT")
-                              .select(F.col("alias").alias("_p_alias"), F.col("canonical").alias("_p_canon"),
-                                      F.col("active").alias("_p_active")))
+    depts = keys.where(F.col("key_kind") == "DEPARTMENT").select(
+        F.col("alias").alias("_d_alias"), F.col("canonical").alias("_d_canon"), F.col("active").alias("_d_active"))
+    projs = keys.where(F.col("key_kind") == "PROJECT").select(
+        F.col("alias").alias("_p_alias"), F.col("canonical").alias("_p_canon"), F.col("active").alias("_p_active"))
     keyed = rows.withColumn("_d_key", department_key(F.col(department_col))) \
                 .withColumn("_p_key", project_key(F.col(project_col)))
     joined = (keyed.join(depts, keyed["_d_key"] == depts["_d_alias"], "left")

@@ -21,7 +21,7 @@ def _stack(pairs: Sequence[tuple[str, Column]], name_col: str, value_col: str) -
 
 def shape(df: DataFrame) -> DataFrame:
     """One row: n_rows, n_columns and the column names in table order."""
-    names = [c for c in df.columns if not c.startswith("_")]
+    names = df.columns
     return df.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.lit(len(names)).cast("int").alias("n_columns"),
@@ -70,15 +70,13 @@ def flag_summary(df: DataFrame, flags: Sequence[tuple[str, Column]],
                  extra: DataFrame | None = None) -> DataFrame:
     """(flag, true_count, false_count, true_rate) for boolean flag expressions, in one aggregate.
 
-    ``extra`` may add flags whose true counts come from elsewhere, as rows of
-    (flag, true_count); their false counts use the same row total.
+    ``extra`` may add flags counted elsewhere, as rows of (flag, true_count, _rows) with their row total.
     """
     agg = df.agg(F.count(F.lit(1)).alias("_rows"),
                  _stack([(n, F.count_if(c)) for n, c in flags], "flag", "true_count").alias("_s"))
     rows = agg.select("_rows", F.inline("_s"))
     if extra is not None:
-        total = agg.select("_rows")
-        rows = rows.unionByName(_attach_total(extra, total))
+        rows = rows.unionByName(extra)
     return rows.select(
         "flag",
         F.col("true_count").cast("bigint").alias("true_count"),
@@ -87,13 +85,6 @@ def flag_summary(df: DataFrame, flags: Sequence[tuple[str, Column]],
     )
 
 
-def _attach_total(extra: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach the single-row total to ``extra`` by a key join on a constant."""
-    return (extra.withColumn("_k", F.lit(1))
-            .join(total.withColumn("_k", F.lit(1)), on="_k", how="inner")
-            .select("_rows", "flag", "true_count"))
-
-
 def hashed_sample(df: DataFrame, n: int, seed: int, identity: Sequence[str]) -> DataFrame:
     """A repeatable uniform sample of n rows without replacement.
 

@@ -367,17 +367,21 @@ def run_clean_billing(spark: SparkSession, raw: DataFrame, columns_in: int, out_
             "summary": spark.read.parquet(out_dir + "-summary")}
 
 
-def clean_billing_table(spark, base_dir):
-    """The main job: raw export -> clean table written as CSV, checked, returned as written."""
+def clean_billing_table(spark, base_dir, out_dir: str | None = None):
+    """The main job: raw export -> clean table written as CSV, checked, returned as written.
+
+    The table goes to ``out_dir`` (a new work folder if not given), the quality report and the summary to
+    ``out_dir`` with ``-quality`` and ``-summary`` added. A second run overwrites all three.
+    """
     stored = _stored(spark, base_dir)
     columns_in = len([x for x in stored.columns if x != S.COPY_ID])
-    out = session.work_dir(spark, "clean-billing")
+    out = out_dir or session.work_dir(spark, "clean-billing")
     return run_clean_billing(spark, with_reader_nulls(stored), columns_in, out)["table"]
 
 
-def write_clean_csv(spark, base_dir):
-    """Write the clean table as headed CSV (overwriting) and return the folder read back."""
-    out = session.work_dir(spark, "clean-csv")
+def write_clean_csv(spark, base_dir, out_dir: str | None = None):
+    """Write the clean table as headed CSV to ``out_dir`` (overwriting; a new work folder if not given) and read it back."""
+    out = out_dir or session.work_dir(spark, "clean-csv")
     table = clean_table(spark, base_dir)
     csv_io.write_clean_csv(table, out)
     return csv_io.read_clean_csv(spark, out)
@@ -407,10 +411,13 @@ def scan_workbooks(spark, base_dir):
     return rows.select(wb.PATH, wb.ROW, *S.EXPORT_COLUMNS)
 
 
-def clean_billing_from_workbooks(spark, base_dir):
-    """Every workbook's data sheet -> clean table, written as CSV and checked; skipped files listed."""
+def clean_billing_from_workbooks(spark, base_dir, out_dir: str | None = None):
+    """Every workbook's data sheet -> clean table, written as CSV and checked; skipped files listed.
+
+    Outputs lie as in ``clean_billing_table``; the skipped workbooks go to ``out_dir`` with ``-skipped`` added.
+    """
     decoded = _decoded_workbooks(spark, base_dir)
-    out = session.work_dir(spark, "clean-billing-workbooks")
+    out = out_dir or session.work_dir(spark, "clean-billing-workbooks")
     wb.skipped_workbooks(decoded).write.mode("overwrite").parquet(out + "-skipped")
     result = run_clean_billing(spark, wb.workbook_rows(decoded), len(S.EXPORT_COLUMNS) + 2, out,
                                order=(wb.PATH, wb.ROW, S.COPY_ID))
@@ -503,8 +510,8 @@ def flag_summary(spark, base_dir):
         ("large_skew", c("Large_Skew")),
     ]
     duplicates = (dedup.group_firsts(cleaned)
-                  .agg((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("true_count"))
-                  .select(F.lit("duplicate").alias("flag"), "true_count"))
+                  .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_groups"))
+                  .select(F.lit("duplicate").alias("flag"), (c("_rows") - c("_groups")).alias("true_count"), "_rows"))
     return profile.flag_summary(scored, flags, extra=duplicates)
 
 
@@ -561,7 +568,7 @@ def unallocated_spend_by_account(spark, base_dir):
         c("Account_Clean").alias("account_clean"), c("rows").cast("bigint"),
         c("cost_inr_total").cast("decimal(28,2)"), c("unallocated_inr").cast("decimal(28,2)"),
         c("unallocated_rows").cast("bigint"),
-        F.when(c("cost_inr_total") != 0, (c("unallocated_inr") / c("cost_inr_total")).cast("double"))
+        F.when(c("cost_inr_total") != 0, c("unallocated_inr").cast("double") / c("cost_inr_total").cast("double"))
         .alias("unallocated_share"))
 
 

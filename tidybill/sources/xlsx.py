@@ -33,7 +33,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(f"{_NS_MAIN}t"))
+    """The text of a string item, without its phonetic guides."""
+    guides = {t for guide in elem.iter(f"{_NS_MAIN}rPh") for t in guide.iter(f"{_NS_MAIN}t")}
+    return "".join(t.text or "" for t in elem.iter(f"{_NS_MAIN}t") if t not in guides)
 
 
 def _sheet_member(zf: zipfile.ZipFile, sheet_name: str) -> str:
@@ -110,8 +112,8 @@ def decode_workbook(content: bytes, sheet_name: str, wanted: set[str]):
                 header_row = row_no
                 continue
             yield row_no - header_row, {name: cells.get(i) for i, name in header.items()}
-    except ET.ParseError as exc:
-        raise WorkbookError(f"unreadable: sheet XML: {exc}") from exc
+    except Exception as exc:  # broken XML, cell references or string numbers
+        raise WorkbookError(f"unreadable: sheet: {type(exc).__name__}: {exc}") from exc
 
 
 def make_decoder(sheet_name: str, names: list[str], path_col: str, row_col: str, reason_col: str):

@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
@@ -23,6 +22,7 @@ from tidybill.sources import workbooks as wb
 from tidybill.sources.raw import with_reader_nulls
 
 BATCH = "_batch"
+COPY = "_copy"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 STATEFUL_CONF = {
     # Keyed state (first lines, seen lines, seen files) can outgrow executor memory.
@@ -110,6 +110,13 @@ def read_sku_usage_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly usage
 
 LATE_HOURS = 48
+HOUR_MICROS = 3600 * 1_000_000
+
+
+def _utc_hour(at: Column) -> Column:
+    """The start of the UTC hour, in any session time zone."""
+    micros = F.unix_micros(at)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)))
 
 
 def stream_hourly_usage(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
@@ -127,7 +134,7 @@ def stream_hourly_usage(spark: SparkSession, landing_dir: str, out_dir: str, che
     lag = F.unix_micros(F.col(S.LOADED_AT)) - F.unix_micros(F.col("TS_UTC_Corrected"))
     late = F.coalesce(lag > late_hours * 3600 * 1_000_000, F.lit(False))
     staged = cleaned.select(S.FILE, "Account_Clean", "SKU_Clean", "Usage_Seconds",
-                            F.date_trunc("hour", "TS_UTC_Corrected").alias("hour_start"), late.alias("_late"))
+                            _utc_hour(F.col("TS_UTC_Corrected")).alias("hour_start"), late.alias("_late"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -190,56 +197,62 @@ def read_skipped_workbooks(spark: SparkSession, out_dir: str) -> DataFrame:
 def incremental_clean_load(spark: SparkSession, landing_dir: str, store: str, checkpoint: str) -> None:
     """Apply export files to the clean-table store as they land, one file per trigger.
 
-    Per applied file the store receives, each under the file's batch id: the file's raw
-    lines, the first line of each (account, UTC time, SKU) group within the file, and
-    additive usage sums per (account, SKU); the applied-files log is written last and
-    marks the batch as committed. Files already in the log are skipped, so delivering
-    a file again changes nothing.
+    Per landed file the store receives, each under the file's batch id: its new cleaned lines, the first line of
+    each (account, UTC time, SKU) group among them, and usage norms per (account, SKU). The log of applied batches is
+    written last and commits the batch.
+
+    A line is new unless the store has it (same export file and row), so an export may land as several files, and
+    a file delivered again changes nothing. Verbatim copies of a line count as often as one landed file holds them;
+    copies of a line that lie in different landed files count once.
     """
-    stream = usage_stream(spark, landing_dir)
+    line, stream = [S.FILE, S.LINE], usage_stream(spark, landing_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        applied_dir = _path(store, "applied")
-        try:
-            done = spark.read.parquet(applied_dir).where(F.col(BATCH) != batch_id).select(S.FILE).distinct()
-            # The log holds one row per applied export file: a small, bounded side.
-            fresh = batch.join(F.broadcast(done), on=S.FILE, how="left_anti")
-        except AnalysisException:  # nothing committed yet
-            fresh = batch
         tag = f"{BATCH}={batch_id}"
-        fresh.write.mode("overwrite").parquet(_path(store, "raw", tag))
-        rows = spark.read.parquet(_path(store, "raw", tag))
-        cleaned = clean_columns(rows)
+        fresh = batch.withColumn(COPY, F.row_number().over(Window.partitionBy(*line).orderBy(S.COPY_ID)))
+        if batch_id:
+            # A landed file belongs to one export, or a few; only their stored lines are read.
+            exports = [r[0] for r in batch.select(S.FILE).distinct().collect()]
+            stored = spark.read.parquet(_path(store, "rows")).where((F.col(BATCH) < batch_id) & F.col(S.FILE).isin(exports))
+            fresh = fresh.join(stored.select(*line, COPY), on=[*line, COPY], how="left_anti")
+        clean_columns(fresh).write.mode("overwrite").parquet(_path(store, "rows", tag))
+        cleaned = spark.read.parquet(_path(store, "rows", tag))
         (cleaned.groupBy(*S.DEDUP_KEYS).agg(F.min(F.struct(*S.LINE_ORDER)).alias("_first"))
          .write.mode("overwrite").parquet(_path(store, "firsts", tag)))
-        u = F.col("Usage_Seconds")
+        u = F.col("Usage_Seconds").cast("double")
         (cleaned.where(F.col("Account_Clean").isNotNull() & F.col("SKU_Clean").isNotNull())
          .groupBy(*S.GROUP_KEYS)
-         .agg(F.count(u).alias("n"), F.sum(u.cast("decimal(38,0)")).alias("s"),
-              F.sum((u.cast("decimal(38,0)") * u.cast("decimal(38,0)"))).alias("ss"))
-         .write.mode("overwrite").parquet(_path(store, "stats", tag)))
-        rows.select(S.FILE).distinct().write.mode("overwrite").parquet(_path(applied_dir, tag))
+         .agg(F.count(u).alias("n"), F.avg(u).alias("mean"), (F.var_pop(u) * F.count(u)).alias("spread"),
+              F.min(u).alias("low"), F.max(u).alias("high"))
+         .write.mode("overwrite").parquet(_path(store, "norms", tag)))
+        spark.range(1).write.mode("overwrite").parquet(_path(store, "applied", tag))
 
     run_available(stream, write, checkpoint)
 
 
+def merged_norms(norms: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation per (account, SKU) from the norms of disjoint sets of lines."""
+    n = F.col("n")
+    means = norms.groupBy(*S.GROUP_KEYS).agg(F.try_divide(F.sum(n * F.col("mean")), F.sum(n)).alias("mean_usage"))
+    spread = F.sum(F.col("spread") + n * F.pow(F.col("mean") - F.col("mean_usage"), F.lit(2)))
+    merged = norms.join(means, on=list(S.GROUP_KEYS)).groupBy(*S.GROUP_KEYS, "mean_usage").agg(
+        F.sum(n).alias("n"), spread.alias("spread"), F.min("low").alias("low"), F.max("high").alias("high"))
+    # Equal values have exactly their own mean and no deviation, whatever the rounding of the sums.
+    equal = F.col("low") == F.col("high")
+    std = F.when(equal, 0.0).otherwise(F.sqrt(F.try_divide(F.col("spread"), n - 1)))
+    return merged.select(*S.GROUP_KEYS, F.when(equal, F.col("low")).otherwise(F.col("mean_usage")).alias("mean_usage"),
+                         F.when(n > 1, std).alias("std_usage"))
+
+
 def read_incremental_clean(spark: SparkSession, store: str) -> DataFrame:
     """The clean table as of the last committed file (all 30 columns)."""
     committed = spark.read.parquet(_path(store, "applied")).select(BATCH).distinct()
 
     def part(name: str) -> DataFrame:
-        return spark.read.parquet(_path(store, name)).join(F.broadcast(committed), on=BATCH, how="left_semi")
+        return spark.read.parquet(_path(store, name)).join(committed, on=BATCH, how="left_semi")
 
     firsts = part("firsts").groupBy(*S.DEDUP_KEYS).agg(F.min("_first").alias("_first")) \
         .select(*[F.col(f"_first.{c}").alias(c) for c in S.LINE_ORDER])
-    sums = part("stats").groupBy(*S.GROUP_KEYS).agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
-                                                    F.sum("ss").alias("ss"))
-    n = F.col("n").cast("decimal(38,0)")
-    var = (n * F.col("ss") - F.col("s") * F.col("s")) / (n * (n - 1))
-    stats = sums.select(*S.GROUP_KEYS,
-                        F.when(F.col("n") > 0, (F.col("s") / n).cast("double")).alias("mean_usage"),
-                        F.when(F.col("n") > 1, F.sqrt(var.cast("double"))).alias("std_usage"))
-    rows = clean_columns(part("raw").drop(BATCH))
-    kept = rows.join(firsts, on=list(S.LINE_ORDER), how="left_semi")
-    scored = anomaly.score_usage(kept, stats)
+    kept = part("rows").drop(BATCH, COPY).join(firsts, on=list(S.LINE_ORDER), how="left_semi")
+    scored = anomaly.score_usage(kept, merged_norms(part("norms")))
     return scored.withColumn("Duplicate_Flag", F.lit(False)).select(*S.CLEAN_COLUMNS)
