@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidybill.functions.text import plain_number
 from tidybill.functions.times import event_time_fields
-from tidybill.operators import lookup, profile
+from tidybill.operators import dedup, lookup, profile
 from tidybill.sources.xlsx import WorkbookError, decode_workbook
 
 
@@ -69,3 +69,11 @@ def test_any_broken_cell_makes_the_workbook_unreadable():
     for cell in ('<c r="A2" t="s"><v>99</v></c>', '<c r="A2" t="s"><v>z</v></c>', '<c r="22"><v>1</v></c>'):
         with pytest.raises(WorkbookError):
             list(decode_workbook(_workbook(cell), "D", {"A"}))
+
+
+def test_first_rows_are_limited_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 2)], "k string, n int")
+    first = dedup.keep_first(rows, ["k"], ["n"])
+    assert sorted(map(tuple, first.collect()), key=str) == [("a", 2), (None, 1)]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange")

@@ -1,18 +1,17 @@
 """Duplicate detection: the first line of each (account, UTC time, SKU) group in raw file order.
 
 "First" is defined by an explicit, total line order (file, line, copy id), never by
-physical row order. The first line of every group comes from one aggregate with
-map-side partial aggregation, so a hot group (one account holding a large share of
-rows, or all unparseable times of an account) is combined on the map side instead of
-landing whole in one task. Rows are then matched to first lines on the line position,
-which is unique, so that join is evenly spread whatever the key distribution.
+physical row order. Keeping first lines limits every group to one row in each task before
+the shuffle. Flagging must return every row, so it matches rows to the first lines, which come
+from an aggregate combined map-side, on the unique line position. Neither way gathers a hot
+group (one account with a large share of rows, or all its unparseable times) in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
@@ -46,8 +45,12 @@ def flag_duplicates(df: DataFrame, keys: Sequence[str] = S.DEDUP_KEYS,
 
 def keep_first(df: DataFrame, keys: Sequence[str] = S.DEDUP_KEYS,
                order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
-    """Only the first row in line order of each group (the survivor is never arbitrary)."""
-    return df.join(first_positions(df, keys, order), on=list(order), how="left_semi")
+    """Only the first row in line order of each group (the survivor is never arbitrary).
+
+    Spark limits each group to one row in every task before the shuffle, so a hot key stays small.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str] = S.DEDUP_KEYS,
