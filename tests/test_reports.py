@@ -6,9 +6,12 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import base_row, raw_frame
+from tidybill import schema as S
 from tidybill.functions.text import plain_number
 from tidybill.functions.times import event_time_fields
 from tidybill.operators import dedup, lookup, profile
+from tidybill.plans import jobs
 from tidybill.sources.xlsx import WorkbookError, decode_workbook
 
 
@@ -77,3 +80,11 @@ def test_first_rows_are_limited_before_the_shuffle(spark):
     assert sorted(map(tuple, first.collect()), key=str) == [("a", 2), (None, 1)]
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange")
+
+
+def test_skew_outliers_count_each_line_once(spark, tmp_path):
+    rows = [base_row(Account=a, Log_Skew_Seconds=s) for a, s in (("acct_1", "0"), ("ACCT-1", None), ("ACCT-1", "90"), ("Acct 1", "-70"), (None, "5"))]
+    frame = raw_frame(spark, rows).drop(S.COPY_ID)
+    frame.unionByName(frame.limit(2)).write.parquet(f"{tmp_path}/usage_raw.parquet")
+    got = {r[0]: tuple(r[1:]) for r in jobs.skew_outliers_by_account(spark, str(tmp_path)).collect()}
+    assert got == {"ACCT-1": (4, 2, 0.5, 10.0), None: (1, 0, 0.0, None)}

@@ -527,6 +527,16 @@ def parse_failure_counts(spark, base_dir):
                       F.try_divide(c("present") - c("parsed"), c("present")).cast("double").alias("failed_share"))
 
 
+def skew_outliers_by_account(spark, base_dir):
+    """Per account, the share of lines with a large clock skew and their median skew, to find misconfigured exporters."""
+    skew = tx.plain_number(_nulled("Log_Skew_Seconds"))
+    lines = _lines(spark, base_dir, "Account", "Log_Skew_Seconds").select(
+        ids.clean_account_id(_nulled("Account")).alias("account_clean"), F.when(tm.large_skew(skew), skew).alias("skew"))
+    return lines.groupBy("account_clean").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("skew").alias("large_skew_lines"),
+        (F.count("skew") / F.count(F.lit(1))).alias("large_skew_share"), F.median("skew").alias("median_skew_seconds"))
+
+
 def late_arrival_report(spark, base_dir, late_hours: int = 48):
     lines = _lines(spark, base_dir, "TS", "Log_Skew_Seconds", S.LOADED_AT).withColumn("_ts", _nulled("TS"))
     parsed = tm.with_event_time(lines, "_ts", "_utc")
