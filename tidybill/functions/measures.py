@@ -37,20 +37,34 @@ def usage_seconds(usage: Column, unit: Column, units: dict[str, int] | None = No
     return (value * unit_factor(unit, units)).try_cast("bigint")
 
 
-def clean_cost(c: Column) -> Column:
+def _cost_digits(c: Column) -> Column:
+    """Cost text without symbols, ASCII letters and whitespace."""
+    return F.translate(c, COST_NOISE, "")
+
+
+def has_lone_comma(c: Column) -> Column:
+    """True when a cost is present and holds commas but no dot; never null."""
+    s = _cost_digits(c)
+    return ~is_missing(c, TOKENS_BASIC) & F.coalesce(s.contains(",") & ~s.contains("."), F.lit(False))
+
+
+def clean_cost(c: Column, lone_comma: str = "decimal") -> Column:
     """Cost text with symbols and mixed separators to an exact amount rounded half up to 2 places.
 
     Symbols, ASCII letters and whitespace are deleted. With both separators present the
-    first one is the grouping mark; a comma alone is a decimal mark.
+    first one is the grouping mark. Commas without a dot are read as ``lone_comma`` says:
+    ``decimal`` (1,200 is 1.20) or ``thousands`` (1,200 is 1200.00).
     """
-    s = F.translate(c, COST_NOISE, "")
+    if lone_comma not in ("decimal", "thousands"):
+        raise ValueError(f"lone_comma must be 'decimal' or 'thousands', not {lone_comma!r}")
+    s = _cost_digits(c)
     comma = F.instr(s, ",")
     dot = F.instr(s, ".")
     unified = (
         F.when((comma > 0) & (dot > 0),
                F.when(comma < dot, F.translate(s, ",", ""))
                .otherwise(F.translate(F.translate(s, ".", ""), ",", ".")))
-        .when(comma > 0, F.translate(s, ",", "."))
+        .when(comma > 0, F.translate(s, ",", "." if lone_comma == "decimal" else ""))
         .otherwise(s)
     )
     amount = F.when(unified.rlike(PLAIN_DECIMAL), unified.try_cast(MONEY))

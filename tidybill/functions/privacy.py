@@ -7,6 +7,8 @@ Word characters and boundaries are Unicode-aware, so accented letters count as l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ NAME_MASK = "$1 [MASKED]"
 # Residual personal data after masking: an at sign or ten consecutive digits.
 RESIDUAL_PATTERN = r"(?U)@|\d{10}"
 
+# Stricter rules for texts that leave the company, applied in order: addresses in any script, numbers of ten
+# digits or more, and two capitalised words after a keyword in any case.
+SHARING_RULES = (
+    (r"[\p{L}\p{Nd}_.+-]++@[\p{L}\p{Nd}_-]++(?:\.[\p{L}\p{Nd}_-]++)++", "[email]"),
+    (r"\+?[0-9](?:[ -]?[0-9]){9,}+", "[number]"),
+    (r"(?U)\b((?i:by|contact|from|for))[\s\x1c-\x1f]+\p{Lu}[\p{L}-]+[\s\x1c-\x1f]+\p{Lu}[\p{L}-]+", "$1 [name]"),
+)
+
 
 def mask_emails(c: Column) -> Column:
     return F.regexp_replace(c, EMAIL_PATTERN, EMAIL_MASK)
@@ -70,3 +80,15 @@ def mentions_watched(text: Column, surnames=vocab.WATCHED_SURNAMES) -> Column:
     for s in surnames:
         cond = cond | text.contains(s)
     return F.coalesce(cond, F.lit(False))
+
+
+def mask_by_rules(text: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
+    """The text after all (pattern, replacement) rules, in order, and the number of matches of each rule.
+
+    Every rule works on the text that the rule before it left. A replacement may refer to groups as ``$1``.
+    """
+    hits = []
+    for pattern, replacement in rules:
+        hits.append(F.regexp_count(text, F.lit(pattern)).cast("int"))
+        text = F.regexp_replace(text, pattern, replacement)
+    return text, F.array(*hits)

@@ -112,3 +112,9 @@ def correct_skew(ts: Column, skew_seconds: Column) -> Column:
 def large_skew(skew_seconds: Column, threshold: float = vocab.LARGE_SKEW_SECONDS) -> Column:
     """Absolute untruncated skew strictly above the threshold; NULL skew is never selected."""
     return F.coalesce(F.abs(skew_seconds) > threshold, F.lit(False))
+
+
+def utc_date(at: Column) -> Column:
+    """The UTC date of a timestamp, in any session time zone."""
+    micros, day = F.unix_micros(at), F.lit(86_400_000_000)
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))

@@ -33,6 +33,21 @@ def resolve_skus(rows: DataFrame, raw_col: str, catalog: DataFrame) -> DataFrame
             .drop("_alias", "_sku"))
 
 
+def suggest_skus(codes: DataFrame, code_col: str, catalog: DataFrame) -> DataFrame:
+    """The codes that the catalog lacks, each with the SKU of the closest alias and its Levenshtein distance.
+
+    Ties go to the smallest SKU; both are NULL when the catalog is empty. The aliases travel as one array value, so the
+    catalog must be a list of products, not a table that grows with usage.
+    """
+    index = sku_catalog_index(catalog)
+    unknown = codes.join(index, F.col(code_col) == F.col("_alias"), "left_anti")
+    aliases = index.agg(F.collect_list(F.struct("_alias", "_sku"))).scalar()
+    closest = F.array_min(F.transform("_aliases", lambda a: F.struct(
+        F.levenshtein(F.col(code_col), a["_alias"]).alias("distance"), a["_sku"].alias("sku"))))
+    return (unknown.withColumn("_aliases", aliases).withColumn("_closest", closest)
+            .select(*codes.columns, F.col("_closest.sku").alias("suggested_sku"), F.col("_closest.distance")))
+
+
 def resolve_regions(rows: DataFrame, raw_col: str, aliases: DataFrame) -> DataFrame:
     """Add region (slug, or normalised text lower-cased) and matched from the alias table."""
     index = aliases.groupBy(F.col("alias").alias("_alias")).agg(F.min("region").alias("_slug"))

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
 from tidybill.operators import anomaly, dedup
 from tidybill.operators.cleaning import clean_columns
+from tidybill.sources.raw import read_usage_parquet, usage_path, with_reader_nulls
 
 
 def cleaned_rows(raw: DataFrame) -> DataFrame:
@@ -29,6 +30,23 @@ def cleaned_rows(raw: DataFrame) -> DataFrame:
     return clean_columns(raw)
 
 
+def cleaned_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw usage export of a folder with every clean column added."""
+    return cleaned_rows(with_reader_nulls(read_usage_parquet(spark, usage_path(base_dir))))
+
+
+def keyed_groups(df: DataFrame, keys: Sequence[Column], aggs: Sequence[Column], present: Column) -> DataFrame:
+    """Group by ``keys`` and keep only groups whose rows satisfy ``present``.
+
+    ``present`` depends only on the keys, so a group's rows all satisfy it or none do.
+    Testing it as an aggregate, after grouping, keeps Catalyst from pushing the test
+    down into the cleaning projection, where it would inline the whole time parser
+    into a filter.
+    """
+    out = df.groupBy(*keys).agg(*aggs, F.max(present).alias("_present"))
+    return out.where(F.col("_present")).drop("_present")
+
+
 def scored_rows(cleaned: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
     """Every row with Usage_ZScore and Anomaly_Flag against norms over all rows."""
     stats = anomaly.group_usage_stats(cleaned)

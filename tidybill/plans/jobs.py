@@ -11,6 +11,8 @@ the reader markers have been turned into nulls.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    return billing.cleaned_rows(with_reader_nulls(_stored(spark, base_dir)))
+    return billing.cleaned_usage(spark, base_dir)
 
 
 def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -234,6 +236,14 @@ def pii_audit_sample(spark, base_dir, k: int = 5, surnames=vocab.WATCHED_SURNAME
                       pv.mask_pii(_nulled("Ticket_Text")).alias("text_masked"))
 
 
+def share_ticket_texts(spark, base_dir, rules=pv.SHARING_RULES):
+    """Ticket texts masked by the caller's ordered (pattern, replacement) rules, with the matches of each rule."""
+    lines = _lines(spark, base_dir, "Ticket_Text").select(*_line_keys(), _nulled("Ticket_Text").alias("_text"))
+    shared, hits = pv.mask_by_rules(c("_text"), rules)
+    return lines.where(c("_text").isNotNull()).select("export_file", "sheet_row", shared.alias("text_shared"),
+                                                      hits.alias("rule_hits"))
+
+
 # ---------------------------------------------------------------- duplicates and spikes
 
 def flag_duplicates(spark, base_dir):
@@ -424,6 +434,35 @@ def clean_billing_from_workbooks(spark, base_dir, out_dir: str | None = None):
     return result["table"]
 
 
+def publish_workbook_billing(spark, base_dir, out_dir: str | None = None):
+    """The clean table of all workbooks, its checks, a summary and the skipped workbooks, each as headed CSV below ``out_dir``.
+
+    Nothing is written elsewhere: decoded workbooks are only cached. A second run replaces the four outputs, and a
+    failed check does not stop the save. Returns one row per output with the rows read back and the columns.
+    """
+    out = out_dir or session.work_dir(spark, "published-billing")
+    decoded = wb.decode_workbooks(wb.read_workbook_listing(spark, table_path(base_dir, "workbook_files"))).persist()
+    raw = wb.workbook_rows(decoded)
+
+    def publish(name: str, table: DataFrame) -> DataFrame:
+        csv_io.write_clean_csv(table, f"{out}/{name}")
+        return csv_io.read_clean_csv(spark, f"{out}/{name}", table.schema)
+
+    table = publish("clean_table", billing.clean_table(billing.cleaned_rows(raw), (wb.PATH, wb.ROW, S.COPY_ID)))
+    outputs = {
+        "clean_table": table,
+        "quality_report": publish("quality_report", quality.quality_report(table)),
+        "run_summary": publish("run_summary", billing.written_outcome(raw, table, len(S.EXPORT_COLUMNS) + 2)
+                               .select("rows_in", "rows_out", "duplicates_removed")),
+        "skipped_workbooks": publish("skipped_workbooks", wb.skipped_workbooks(decoded)),
+    }
+    decoded.unpersist()
+    listed = [written.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("output"), "n_rows", F.lit(len(written.columns)).alias("n_columns"))
+        for name, written in outputs.items()]
+    return reduce(DataFrame.unionByName, listed)
+
+
 # ---------------------------------------------------------------- profiles
 
 def profile_shape(spark, base_dir):
@@ -582,37 +621,17 @@ def unallocated_spend_by_account(spark, base_dir):
         .alias("unallocated_share"))
 
 
-def _keyed_groups(df: DataFrame, keys, aggs, present) -> DataFrame:
-    """Group by ``keys`` and keep only groups whose rows satisfy ``present``.
-
-    ``present`` depends only on the keys, so a group's rows all satisfy it or none do.
-    Testing it as an aggregate, after grouping, keeps Catalyst from pushing the test
-    down into the cleaning projection, where it would inline the whole time parser
-    into a filter.
-    """
-    out = df.groupBy(*keys).agg(*aggs, F.max(present).alias("_present"))
-    return out.where(c("_present")).drop("_present")
-
-
-def _utc_date(spark, ts):
-    return F.to_date(F.to_utc_timestamp(ts, _zone(spark)))
-
-
 def daily_cost_by_account(spark, base_dir):
     t = clean_table(spark, base_dir)
     present = c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull()
-    return _keyed_groups(t, [c("Account_Clean").alias("account_clean"),
-                             _utc_date(spark, c("TS_UTC_Corrected")).alias("usage_date")], [
+    return billing.keyed_groups(t, [c("Account_Clean").alias("account_clean"),
+                             tm.utc_date(c("TS_UTC_Corrected")).alias("usage_date")], [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.sum("Usage_Seconds").cast("bigint").alias("usage_seconds_total"),
         F.sum("Cost_INR").cast("decimal(28,2)").alias("cost_inr_total"),
         F.count_if(c("Is_Idle_Resource")).cast("bigint").alias("idle_rows")], present)
 
 
-def _zone(spark) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def idle_resource_report(spark, base_dir):
     t = clean_table(spark, base_dir).where(c("Resource_ID_Clean").isNotNull() & c("Resource_ID_Valid"))
     idle = c("Is_Idle_Resource")
@@ -642,8 +661,8 @@ def tag_coverage_by_account(spark, base_dir):
 
 def sla_events_by_region_day(spark, base_dir):
     t = clean_table(spark, base_dir)
-    agg = _keyed_groups(t, [c("Region_Clean").alias("region_clean"),
-                            _utc_date(spark, c("TS_UTC_Corrected")).alias("event_date")], [
+    agg = billing.keyed_groups(t, [c("Region_Clean").alias("region_clean"),
+                            tm.utc_date(c("TS_UTC_Corrected")).alias("event_date")], [
         F.count(F.lit(1)).alias("rows"), F.count_if(c("SLA_Event_Clean")).alias("sla_events")],
         c("TS_UTC_Corrected").isNotNull())
     return agg.select("region_clean", "event_date", c("rows").cast("bigint"), c("sla_events").cast("bigint"),
@@ -689,8 +708,8 @@ def approx_usage_quantiles(spark, base_dir, accuracy: int = 10000):
 def approx_daily_resources(spark, base_dir, rsd: float = 0.01):
     t = clean_table(spark, base_dir)
     present = c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull()
-    return _keyed_groups(t, [c("Account_Clean").alias("account_clean"),
-                             _utc_date(spark, c("TS_UTC_Corrected")).alias("usage_date")], [
+    return billing.keyed_groups(t, [c("Account_Clean").alias("account_clean"),
+                             tm.utc_date(c("TS_UTC_Corrected")).alias("usage_date")], [
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("Resource_ID_Clean", rsd).cast("bigint").alias("resources_approx")], present)
 
@@ -706,6 +725,14 @@ def sku_catalog_lookup(spark, base_dir):
                       "in_catalog")
 
 
+def sku_alias_suggestions(spark, base_dir):
+    """The closest catalog SKU for every product code that the catalog does not know, with its edit distance."""
+    codes = (_stored(spark, base_dir).groupBy(ids.normalise_sku(_nulled("SKU")).alias("sku_norm"))
+             .agg(F.count(F.lit(1)).alias("n_rows")))
+    return lookup.suggest_skus(codes.where(c("sku_norm").isNotNull()), "sku_norm",
+                               spark.read.parquet(table_path(base_dir, "sku_catalog")))
+
+
 def region_alias_lookup(spark, base_dir):
     lines = _lines(spark, base_dir, "Region").select(*_line_keys(), c("Region").alias("region_raw"),
                                                      _nulled("Region").alias("_region"))
