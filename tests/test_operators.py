@@ -88,7 +88,7 @@ def test_clean_table_keeps_spike_scored_before_removal(spark):
     rows = [base_row(Usage="100", TS=f"2025-03-04 10:{i:02d}") for i in range(10)]
     rows.append(base_row(Usage="1000", TS="2025-03-04 11:00"))
     rows.append(base_row(Usage="100", TS="2025-03-04 10:00", Account="acct_1"))  # duplicate of the first
-    table = billing.clean_table(billing.cleaned_rows(raw_frame(spark, rows)))
+    table = billing.clean_table(raw_frame(spark, rows))
     out = table.collect()
     assert len(out) == 11
     assert table.columns == list(S.CLEAN_COLUMNS)
@@ -106,7 +106,7 @@ def test_dedup_outcome_counts(spark):
 
 
 def report(spark, rows):
-    table = billing.clean_table(billing.cleaned_rows(raw_frame(spark, rows)))
+    table = billing.clean_table(raw_frame(spark, rows))
     return {r["check"]: r for r in quality.quality_report(table).collect()}
 
 
@@ -133,7 +133,7 @@ def test_masked_email_does_not_fail_pii_check(spark):
 
 
 def test_empty_table_rates_fail(spark):
-    table = billing.clean_table(billing.cleaned_rows(raw_frame(spark, [base_row()]).where(F.lit(False))))
+    table = billing.clean_table(raw_frame(spark, [base_row()]).where(F.lit(False)))
     checks = {r["check"]: r for r in quality.quality_report(table).collect()}
     assert checks["ts_present_rate"]["observed"] is None and checks["ts_present_rate"]["passed"] is False
     assert checks["no_null_account"]["passed"] is True
@@ -145,8 +145,8 @@ def test_clean_table_does_not_depend_on_partitioning(spark, tiny_dir):
     from tidybill.sources.raw import read_usage_parquet, with_reader_nulls
 
     raw = read_usage_parquet(spark, os.path.join(tiny_dir, "usage_raw.parquet"))
-    one = billing.clean_table(billing.cleaned_rows(with_reader_nulls(raw.repartition(1))))
-    many = billing.clean_table(billing.cleaned_rows(with_reader_nulls(raw.repartition(7, "Account"))))
+    one = billing.clean_table(with_reader_nulls(raw.repartition(1)))
+    many = billing.clean_table(with_reader_nulls(raw.repartition(7, "Account")))
     assert one.count() == many.count()
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidybill import schema as S
 from tidybill.functions import categories as cat
 from tidybill.functions import identifiers as ids
 from tidybill.functions import measures as ms
@@ -17,15 +18,23 @@ from tidybill.functions import text as tx
 from tidybill.functions import times as tm
 
 
-def clean_columns(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> DataFrame:
-    """Add every clean column to a raw frame whose export columns already hold reader nulls."""
+def clean_keys(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> DataFrame:
+    """Add the clean account, UTC time and SKU to a raw frame whose export columns already hold reader nulls."""
     c = F.col
-    staged = df.withColumn("_ts_fields", tm.event_time_fields(c("TS")))
-    base = staged.select(
+    return df.withColumn("_ts_fields", tm.event_time_fields(c("TS"))).select(
         *df.columns,
         ids.clean_account_id(c("Account")).alias("Account_Clean"),
         tm.event_time_from_fields(c("_ts_fields")).alias("TS_UTC"),
         ids.clean_sku(c("SKU"), sku_aliases).alias("SKU_Clean"),
+    )
+
+
+def clean_columns(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> DataFrame:
+    """Add every clean column to a raw frame; those of ``clean_keys`` may be there already."""
+    c = F.col
+    keyed = df if set(S.DEDUP_KEYS) <= set(df.columns) else clean_keys(df, sku_aliases)
+    base = keyed.select(
+        "*",
         ms.usage_seconds(c("Usage"), c("Unit")).alias("Usage_Seconds"),
         ms.clean_cost(c("Cost")).alias("Cost_Clean"),
         cat.clean_currency(c("Currency")).alias("Currency_Clean"),

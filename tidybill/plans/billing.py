@@ -4,10 +4,9 @@ Plan shape (all stages are declarative; Catalyst prunes each branch to the colum
 reads):
 
 * group norms: scan of account, SKU, usage -> partial aggregate -> small shuffle;
-* first lines: scan of the three key parts and the line position -> partial aggregate
-  by key -> shuffle of (key, first position);
-* rows: scan -> clean -> semi join on the unique line position (evenly spread) ->
-  salted left join to the norms (adaptive execution may broadcast them) -> projection.
+* rows: scan -> clean the three key parts -> first line per group in each task -> shuffle by
+  key -> first line per group -> clean the other columns -> salted left join to the norms
+  (adaptive execution may broadcast them) -> projection.
 
 Spike scores use every row, duplicates included, before duplicates are removed.
 """
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidybill import schema as S
 from tidybill.operators import anomaly, dedup
-from tidybill.operators.cleaning import clean_columns
+from tidybill.operators.cleaning import clean_columns, clean_keys
 from tidybill.sources.raw import read_usage_parquet, usage_path, with_reader_nulls
 
 
@@ -30,9 +29,9 @@ def cleaned_rows(raw: DataFrame) -> DataFrame:
     return clean_columns(raw)
 
 
-def cleaned_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw usage export of a folder with every clean column added."""
-    return cleaned_rows(with_reader_nulls(read_usage_parquet(spark, usage_path(base_dir))))
+def raw_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw usage export of a folder with reader markers applied."""
+    return with_reader_nulls(read_usage_parquet(spark, usage_path(base_dir)))
 
 
 def keyed_groups(df: DataFrame, keys: Sequence[Column], aggs: Sequence[Column], present: Column) -> DataFrame:
@@ -58,16 +57,25 @@ def flagged_rows(cleaned: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> Dat
     return scored_rows(dedup.flag_duplicates(cleaned, S.DEDUP_KEYS, order), order)
 
 
-def kept_scored_rows(cleaned: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
+def kept_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
+    """First raw rows of each (account, UTC time, SKU) group with every clean column.
+
+    Only the keys are cleaned before rows are dropped; the other columns are cleaned for the rows that stay.
+    """
+    return clean_columns(dedup.keep_first(clean_keys(raw), S.DEDUP_KEYS, order))
+
+
+def kept_scored_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
     """First rows of each (account, UTC time, SKU) group, scored against norms over all rows."""
-    stats = anomaly.group_usage_stats(cleaned)
-    kept = dedup.keep_first(cleaned, S.DEDUP_KEYS, order)
-    return anomaly.score_usage(kept, stats, order=order)
+    return anomaly.score_usage(kept_rows(raw, order), anomaly.group_usage_stats(clean_columns(raw)), order=order)
+
 
+def clean_table(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
+    """The 30-column clean billing table: one row per group, first line in raw file order.
 
-def clean_table(cleaned: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
-    """The 30-column clean billing table: one row per group, first line in raw file order."""
-    kept = kept_scored_rows(cleaned, order)
+    ``raw`` holds raw rows with reader markers applied.
+    """
+    kept = kept_scored_rows(raw, order)
     return kept.withColumn("Duplicate_Flag", F.lit(False)).select(*S.CLEAN_COLUMNS)
 
 

@@ -40,7 +40,7 @@ def merged_deliveries(first: DataFrame, later: DataFrame) -> DataFrame:
     """The clean billing table over ``first`` and the new files of ``later``, whose lines come after all of ``first``."""
     added = later.join(new_files(first, later), on=S.FILE, how="left_semi")
     both = first.withColumn(DELIVERY, F.lit(0)).unionByName(added.withColumn(DELIVERY, F.lit(1)))
-    return billing.clean_table(billing.cleaned_rows(with_reader_nulls(both)), order=(DELIVERY, *S.LINE_ORDER))
+    return billing.clean_table(with_reader_nulls(both), order=(DELIVERY, *S.LINE_ORDER))
 
 
 def merge_redelivered_exports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
@@ -42,7 +42,7 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    return billing.cleaned_usage(spark, base_dir)
+    return billing.cleaned_rows(billing.raw_usage(spark, base_dir))
 
 
 def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -60,7 +60,7 @@ def _nulled(name: str):
 
 def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 30-column clean billing table (not written)."""
-    return billing.clean_table(_cleaned(spark, base_dir))
+    return billing.clean_table(billing.raw_usage(spark, base_dir))
 
 
 # ---------------------------------------------------------------- per-column cleaners
@@ -325,7 +325,7 @@ def sku_usage_summary(spark, base_dir):
 
 
 def usage_spike_report(spark, base_dir):
-    kept = billing.kept_scored_rows(_cleaned(spark, base_dir))
+    kept = billing.kept_scored_rows(billing.raw_usage(spark, base_dir))
     keyed = kept.where(c("Account_Clean").isNotNull() & c("SKU_Clean").isNotNull())
     report = keyed.groupBy("Account_Clean", "SKU_Clean").agg(
         F.count(F.lit(1)).alias("kept_rows"),
@@ -348,7 +348,7 @@ SPIKE_MODEL_CUTOFF = "2025-05-01 00:00:00"
 
 def usage_spike_model(spark, base_dir, cutoff: str = SPIKE_MODEL_CUTOFF):
     """Fit per (account, SKU) norms on kept rows before ``cutoff`` (UTC), store them, score later rows."""
-    kept = dedup.keep_first(_cleaned(spark, base_dir))
+    kept = billing.kept_rows(billing.raw_usage(spark, base_dir))
     at = anomaly.utc_instant(cutoff)
     norms_path = session.work_dir(spark, "spike-norms")
     anomaly.fit_spike_norms(kept, at).write.mode("overwrite").parquet(norms_path)
@@ -368,7 +368,7 @@ def run_clean_billing(spark: SparkSession, raw: DataFrame, columns_in: int, out_
     to ``out_dir``, then the quality report over the written table and the rows-in/rows-out
     summary beside it. Returns the written table (read back), the report and the summary.
     """
-    table = billing.clean_table(billing.cleaned_rows(raw), order)
+    table = billing.clean_table(raw, order)
     csv_io.write_clean_csv(table, out_dir)
     written = csv_io.read_clean_csv(spark, out_dir)
     quality.quality_report(written).write.mode("overwrite").parquet(out_dir + "-quality")
@@ -448,7 +448,7 @@ def publish_workbook_billing(spark, base_dir, out_dir: str | None = None):
         csv_io.write_clean_csv(table, f"{out}/{name}")
         return csv_io.read_clean_csv(spark, f"{out}/{name}", table.schema)
 
-    table = publish("clean_table", billing.clean_table(billing.cleaned_rows(raw), (wb.PATH, wb.ROW, S.COPY_ID)))
+    table = publish("clean_table", billing.clean_table(raw, (wb.PATH, wb.ROW, S.COPY_ID)))
     outputs = {
         "clean_table": table,
         "quality_report": publish("quality_report", quality.quality_report(table)),
@@ -487,21 +487,20 @@ def top_raw_values(spark, base_dir, k: int = 10):
 
 def raw_data_exploration(spark, base_dir, account_top: int = 20):
     rows = with_reader_nulls(_stored(spark, base_dir).drop(S.COPY_ID))
-    shape = rows.agg(F.count(F.lit(1)).alias("n")).select(
-        F.inline(F.array(
-            F.struct(F.lit("rows").alias("value"), c("n").alias("n")),
-            F.struct(F.lit("columns").alias("value"), F.lit(len(rows.columns)).cast("bigint").alias("n")))))
-    shape = shape.select(F.lit("shape").alias("section"), F.lit(None).cast("string").alias("column_name"),
-                         "value", "n")
-    nulls = profile.null_counts(rows, rows.columns).select(
-        F.lit("nulls").alias("section"), "column_name", F.lit(None).cast("string").alias("value"),
-        c("null_count").cast("bigint").alias("n"))
+
+    def entry(section: str, column_name: str | None, value: str | None, n):
+        return F.struct(F.lit(section).alias("section"), F.lit(column_name).cast("string").alias("column_name"),
+                        F.lit(value).cast("string").alias("value"), n.cast("bigint").alias("n"))
+
+    # One pass counts rows and nulls, another the values.
+    totals = rows.agg(F.array(
+        entry("shape", None, "rows", F.count(F.lit(1))), entry("shape", None, "columns", F.lit(len(rows.columns))),
+        *[entry("nulls", name, None, F.count_if(c(name).isNull())) for name in rows.columns]).alias("_s")).select(F.inline("_s"))
     counts = profile.value_counts(rows, ["Account", "Unit", "Region", "Pricing_Type"])
-    accounts = profile.top_values(counts.where(c("column_name") == "Account"), account_top).drop("rank")
-    others = counts.where(c("column_name") != "Account")
-    variants = accounts.unionByName(others).select(F.lit("variants").alias("section"), "column_name", "value",
-                                                   c("n").cast("bigint"))
-    return shape.unionByName(nulls).unionByName(variants)
+    # Accounts are ranked together; each value of the other columns is a group of its own and stays.
+    group = Window.partitionBy("column_name", F.when(c("column_name") != "Account", c("value")))
+    ranked = counts.withColumn("rank", F.row_number().over(group.orderBy(F.desc("n"), "value")))
+    return totals.unionByName(ranked.where(c("rank") <= account_top).select(F.lit("variants").alias("section"), "column_name", "value", c("n").cast("bigint")))
 
 
 def region_mapping_counts(spark, base_dir, k: int = 20):

@@ -9,7 +9,7 @@ from tidybill import schema as S
 from tidybill.functions import measures as ms
 from tidybill.functions import times as tm
 from tidybill.functions import vocab
-from tidybill.operators import anomaly, dedup
+from tidybill.operators import anomaly
 from tidybill.plans import billing
 
 c = F.col
@@ -18,7 +18,7 @@ TOTAL = "decimal(28,2)"
 
 def _kept(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first line of every (account, UTC time, SKU) group with its raw and clean columns."""
-    return dedup.keep_first(billing.cleaned_usage(spark, base_dir))
+    return billing.kept_rows(billing.raw_usage(spark, base_dir))
 
 
 def _total(amount: Column | str) -> Column:

@@ -24,22 +24,7 @@ def read_usage_parquet(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.parquet(path)
     copy_id = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(S.COPY_ID)
-    return spread_lines(df.select(*df.columns, copy_id))
-
-
-def spread_lines(df: DataFrame, keys=(S.FILE, S.LINE)) -> DataFrame:
-    """Hash-partition a raw frame by line position when its source has fewer splits than cores.
-
-    Cleaning is CPU-bound row-wise work. A large export is read in many splits and is
-    returned unchanged; a small export stored as a single row group would otherwise be
-    cleaned by one task. Partitioning by line position keeps the copies of a line
-    together, so the line-level distinct that many jobs start with needs no further
-    shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
+    return df.select(*df.columns, copy_id)
 
 
 def distinct_lines(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:

@@ -36,10 +36,13 @@ def _path(root: str, *parts: str) -> str:
 
 
 def usage_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw usage lines from export files landing as parquet, reader markers applied, with a copy id."""
+    """Raw usage lines from export files landing as parquet, reader markers applied, with a copy id.
+
+    Files may land in subfolders.
+    """
     schema = S.raw_text_schema()
     df = (spark.readStream.schema(schema)
-          .option("maxFilesPerTrigger", files_per_trigger)
+          .option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true")
           .parquet(landing_dir))
     copy_id = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(S.COPY_ID)
     return with_reader_nulls(df.select(*schema.fieldNames(), copy_id))
@@ -57,6 +60,16 @@ def run_available(stream: DataFrame, write_batch, checkpoint: str, output_mode:
     query.awaitTermination()
 
 
+def _unseen(lines: DataFrame, store: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """The lines whose ``keys`` no earlier batch has written to ``store``."""
+    if not batch_id:
+        return lines
+    # A landed file belongs to one export, or a few; only their stored lines are read.
+    exports = [r[0] for r in lines.select(S.FILE).distinct().collect()]
+    stored = lines.sparkSession.read.parquet(store).where((F.col(BATCH) < batch_id) & F.col(S.FILE).isin(exports))
+    return lines.join(stored.select(*keys), on=keys, how="left_anti")
+
+
 def _batch_writer(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_path(out_dir, f"{BATCH}={batch_id}"))
@@ -123,21 +136,19 @@ def stream_hourly_usage(spark: SparkSession, landing_dir: str, out_dir: str, che
                         late_hours: int = LATE_HOURS) -> None:
     """Hourly lines and usage per (account, SKU), late lines left out and counted per file.
 
-    Verbatim copies of a line share their file's landing time, so de-duplicating lines
-    within a watermark on that time keeps the state bounded; a file delivered again after
-    the watermark has passed is dropped as late.
+    A line counts once, however often and whenever its file is delivered: the lines of each batch are stored, and
+    later batches leave out those of the same export that are there. Files may land in any order.
     """
-    lines = (usage_stream(spark, landing_dir)
-             .withWatermark(S.LOADED_AT, f"{late_hours} hours")
-             .dropDuplicatesWithinWatermark([S.FILE, S.LINE]))
-    cleaned = clean_columns(lines)
+    line = [S.FILE, S.LINE]
     lag = F.unix_micros(F.col(S.LOADED_AT)) - F.unix_micros(F.col("TS_UTC_Corrected"))
     late = F.coalesce(lag > late_hours * 3600 * 1_000_000, F.lit(False))
-    staged = cleaned.select(S.FILE, "Account_Clean", "SKU_Clean", "Usage_Seconds",
-                            _utc_hour(F.col("TS_UTC_Corrected")).alias("hour_start"), late.alias("_late"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = _unseen(batch.dropDuplicates(line), _path(out_dir, "lines"), batch_id, line)
+        clean_columns(fresh).select(
+            *line, "Account_Clean", "SKU_Clean", "Usage_Seconds", _utc_hour(F.col("TS_UTC_Corrected")).alias("hour_start"),
+            late.alias("_late")).write.mode("overwrite").parquet(_path(out_dir, "lines", f"{BATCH}={batch_id}"))
+        batch = spark.read.parquet(_path(out_dir, "lines", f"{BATCH}={batch_id}"))
         keyed = batch.where(~F.col("_late") & F.col("Account_Clean").isNotNull()
                             & F.col("SKU_Clean").isNotNull() & F.col("hour_start").isNotNull())
         (keyed.groupBy("Account_Clean", "SKU_Clean", "hour_start")
@@ -146,9 +157,8 @@ def stream_hourly_usage(spark: SparkSession, landing_dir: str, out_dir: str, che
          .write.mode("overwrite").parquet(_path(out_dir, "hours", f"{BATCH}={batch_id}")))
         (batch.where(F.col("_late")).groupBy(S.FILE).agg(F.count(F.lit(1)).alias("late_lines"))
          .write.mode("overwrite").parquet(_path(out_dir, "late", f"{BATCH}={batch_id}")))
-        batch.unpersist()
 
-    run_available(staged, write, checkpoint)
+    run_available(usage_stream(spark, landing_dir), write, checkpoint)
 
 
 def read_hourly_usage(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -168,12 +178,18 @@ def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workbooks
 
-def stream_workbook_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                           files_per_trigger: int = 16) -> None:
-    """Decode workbooks as they land, each path once; skipped workbooks go to a side output."""
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
-             .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir)
-             .dropDuplicates([wb.PATH]))
+def workbook_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 16) -> DataFrame:
+    """Workbooks as they land in a folder, as a stream of binary files."""
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
+            .option("maxFilesPerTrigger", files_per_trigger).load(landing_dir))
+
+
+def stream_workbook_ingest(workbooks: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Decode a stream of (path, content) workbooks, each path once; skipped workbooks go to a side output.
+
+    The stream comes from ``workbook_stream``, or from a table that lists uploaded workbooks.
+    """
+    files = workbooks.dropDuplicates([wb.PATH])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = wb.decode_workbooks(batch)
@@ -209,12 +225,8 @@ def incremental_clean_load(spark: SparkSession, landing_dir: str, store: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"{BATCH}={batch_id}"
-        fresh = batch.withColumn(COPY, F.row_number().over(Window.partitionBy(*line).orderBy(S.COPY_ID)))
-        if batch_id:
-            # A landed file belongs to one export, or a few; only their stored lines are read.
-            exports = [r[0] for r in batch.select(S.FILE).distinct().collect()]
-            stored = spark.read.parquet(_path(store, "rows")).where((F.col(BATCH) < batch_id) & F.col(S.FILE).isin(exports))
-            fresh = fresh.join(stored.select(*line, COPY), on=[*line, COPY], how="left_anti")
+        copies = batch.withColumn(COPY, F.row_number().over(Window.partitionBy(*line).orderBy(S.COPY_ID)))
+        fresh = _unseen(copies, _path(store, "rows"), batch_id, [*line, COPY])
         clean_columns(fresh).write.mode("overwrite").parquet(_path(store, "rows", tag))
         cleaned = spark.read.parquet(_path(store, "rows", tag))
         (cleaned.groupBy(*S.DEDUP_KEYS).agg(F.min(F.struct(*S.LINE_ORDER)).alias("_first"))
