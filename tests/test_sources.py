@@ -116,3 +116,15 @@ def test_parquet_reader_copy_ids_are_unique(spark, tiny_dir):
     assert raw.select(S.COPY_ID).distinct().count() == raw.count()
     cleaned = billing.cleaned_rows(with_reader_nulls(raw))
     assert cleaned.count() == raw.count()
+
+
+def test_csv_files_with_other_headers_are_read_by_name(spark, tmp_path):
+    rows = raw_frame(spark, [{"Account": "a,1", "TS": "two\nlines", "Usage": "007"}, {"Account": " b", "Usage": "1.0"}]).drop(S.COPY_ID)
+    one, other = rows.where(F.col(S.LINE) == 1), rows.where(F.col(S.LINE) == 2)
+    other = other.select(F.lit("x").alias("Extra"), *reversed(rows.columns))
+    for i, part in enumerate((one, other)):
+        (part.coalesce(1).write.option("header", "true").option("quoteAll", "true").option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", "false").csv(f"{tmp_path}/of 100%/{i}"))
+    for read in (csv_io.read_raw_csv, csv_io.read_raw_csv_inferred):
+        got = read(spark, f"{tmp_path}/of 100%/*").orderBy(S.LINE).select(S.LINE, "Account", "TS", "Usage").collect()
+        assert [tuple(r) for r in got] == [(1, "a,1", "two\nlines", "007"), (2, " b", None, "1.0")]
