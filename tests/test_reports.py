@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +89,22 @@ def test_skew_outliers_count_each_line_once(spark, tmp_path):
     frame.unionByName(frame.limit(2)).write.parquet(f"{tmp_path}/usage_raw.parquet")
     got = {r[0]: tuple(r[1:]) for r in jobs.skew_outliers_by_account(spark, str(tmp_path)).collect()}
     assert got == {"ACCT-1": (4, 2, 0.5, 10.0), None: (1, 0, 0.0, None)}
+
+
+def test_first_looks_at_a_small_export(spark, tmp_path):
+    rows = [base_row(Loaded_At=datetime(2025, 3, 6, 10), Account=a, Region=r, TS=t)
+            for a, r, t in (("ACCT-1", "us-east-1", "2025-03-04 10:00:00"), ("ACCT-1", "us-east-1", "2025-03-04 09:00:00"), ("ACCT-2", None, "junk"))]
+    raw_frame(spark, rows).drop(S.COPY_ID).write.parquet(f"{tmp_path}/usage_raw.parquet")
+
+    def run(job, **options):
+        return [tuple(r) for r in job(spark, str(tmp_path), **options).collect()]
+
+    found = run(jobs.raw_data_exploration, account_top=1)
+    assert sorted(r[1:] for r in found if r[0] == "variants") == [("Account", "ACCT-1", 2), ("Region", "us-east-1", 2), ("Unit", "s", 3)]
+    assert [r[2:] for r in found if r[0] == "shape"] == [("rows", 3), ("columns", 28)]
+    nulls = {r[1]: r[3] for r in found if r[0] == "nulls"}
+    assert len(nulls) == 28 and (nulls["Account"], nulls["Region"], nulls["Pricing_Type"]) == (0, 1, 3)
+    assert run(jobs.region_mapping_counts) == [(1, "us-east-1", "us-east-1", 2)]
+    assert run(jobs.sku_distinct_mappings) == [(1, "VM-STD-2", "VM-STD-2", "f1.xlsx", 1)]
+    assert run(jobs.preview_account_ticket_rows, k=2) == [("f1.xlsx", i, "ACCT-1", "ACCT-1", None, None) for i in (1, 2)]
+    assert [r[2:] for r in run(jobs.late_arrival_report)] == [(3, 2, 1, 49.0)]
