@@ -54,8 +54,7 @@ def test_first_line_wins_whatever_the_physical_order(spark):
 
 def scores(spark, usages, account="ACCT-1"):
     rows = [base_row(Usage=str(u), Account=account, TS=f"2025-03-04 10:{i:02d}") for i, u in enumerate(usages)]
-    cleaned = billing.cleaned_rows(raw_frame(spark, rows))
-    out = billing.scored_rows(cleaned).orderBy(S.LINE).collect()
+    out = billing.scored_rows(raw_frame(spark, rows)).orderBy(S.LINE).collect()
     return [(r["Usage_ZScore"], r["Anomaly_Flag"]) for r in out]
 
 

@@ -37,8 +37,13 @@ def first_positions(df: DataFrame, keys: Sequence[str] = S.DEDUP_KEYS,
 def flag_duplicates(df: DataFrame, keys: Sequence[str] = S.DEDUP_KEYS,
                     order: Sequence[str] = S.LINE_ORDER, flag: str = "Duplicate_Flag") -> DataFrame:
     """Every row, with ``flag`` true for all but the first row in line order of its group."""
-    firsts = first_positions(df, keys, order).withColumn(IS_FIRST, F.lit(True))
-    return (df.join(firsts, on=list(order), how="left")
+    return mark_duplicates(df, first_positions(df, keys, order), order, flag)
+
+
+def mark_duplicates(df: DataFrame, firsts: DataFrame, order: Sequence[str] = S.LINE_ORDER,
+                    flag: str = "Duplicate_Flag") -> DataFrame:
+    """Every row, with ``flag`` true unless its line position is in ``firsts``; the key columns need not be there."""
+    return (df.join(firsts.withColumn(IS_FIRST, F.lit(True)), on=list(order), how="left")
             .withColumn(flag, F.col(IS_FIRST).isNull())
             .drop(IS_FIRST))
 

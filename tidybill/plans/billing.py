@@ -46,15 +46,24 @@ def keyed_groups(df: DataFrame, keys: Sequence[Column], aggs: Sequence[Column],
     return out.where(F.col("_present")).drop("_present")
 
 
-def scored_rows(cleaned: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
-    """Every row with Usage_ZScore and Anomaly_Flag against norms over all rows."""
-    stats = anomaly.group_usage_stats(cleaned)
-    return anomaly.score_usage(cleaned, stats, order=order)
+def scored_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
+    """Every raw row cleaned, with Usage_ZScore and Anomaly_Flag against norms over all rows."""
+    return _scored(raw, anomaly.group_usage_stats(clean_columns(raw)), order)
 
 
-def flagged_rows(cleaned: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
-    """Every row with Duplicate_Flag, Usage_ZScore and Anomaly_Flag."""
-    return scored_rows(dedup.flag_duplicates(cleaned, S.DEDUP_KEYS, order), order)
+def duplicate_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
+    """Every raw row with Duplicate_Flag; nothing is cleaned but the keys that find the first lines."""
+    return dedup.mark_duplicates(raw, dedup.first_positions(clean_keys(raw), S.DEDUP_KEYS, order), order)
+
+
+def flagged_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
+    """Every raw row cleaned, with Duplicate_Flag, Usage_ZScore and Anomaly_Flag."""
+    return _scored(duplicate_rows(raw, order), anomaly.group_usage_stats(clean_columns(raw)), order)
+
+
+def _scored(raw: DataFrame, stats: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Raw rows cleaned and scored. Columns that the join to the norms does not need are cleaned after its shuffle."""
+    return anomaly.scored(clean_columns(anomaly.with_norms(clean_keys(raw), stats, order=order)))
 
 
 def kept_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:

@@ -27,6 +27,7 @@ from tidybill.functions import times as tm
 from tidybill.functions import vocab
 from tidybill.functions.text import reader_nulls
 from tidybill.operators import anomaly, dedup, lookup, profile, quality
+from tidybill.operators.cleaning import clean_keys
 from tidybill.plans import billing
 from tidybill.sources import csv as csv_io
 from tidybill.sources import workbooks as wb
@@ -247,7 +248,7 @@ def share_ticket_texts(spark, base_dir, rules=pv.SHARING_RULES):
 # ---------------------------------------------------------------- duplicates and spikes
 
 def flag_duplicates(spark, base_dir):
-    flagged = dedup.flag_duplicates(_cleaned(spark, base_dir))
+    flagged = clean_keys(billing.duplicate_rows(billing.raw_usage(spark, base_dir)))
     return flagged.select(*_line_keys(), c("Account_Clean").alias("account_clean"), c("TS_UTC").alias("ts_utc"),
                           c("SKU_Clean").alias("sku_clean"), c("Duplicate_Flag").alias("duplicate_flag"))
 
@@ -266,7 +267,7 @@ def group_usage_stats(spark, base_dir):
 
 
 def usage_anomalies(spark, base_dir):
-    scored = billing.scored_rows(_cleaned(spark, base_dir))
+    scored = billing.scored_rows(billing.raw_usage(spark, base_dir))
     return scored.select(*_line_keys(), c("Account_Clean").alias("account_clean"), c("SKU_Clean").alias("sku_clean"),
                          c("Usage_Seconds").alias("usage_seconds"), c("Usage_ZScore").alias("usage_zscore"),
                          c("Anomaly_Flag").alias("anomaly_flag"))
@@ -312,7 +313,7 @@ def sku_usage_summary(spark, base_dir):
     cleaned = _cleaned(spark, base_dir)
     groups = (dedup.group_firsts(cleaned).groupBy("SKU_Clean")
               .agg(F.sum("_n").alias("records"), F.count(F.lit(1)).alias("n_groups")))
-    spikes = (billing.scored_rows(cleaned).groupBy("SKU_Clean")
+    spikes = (billing.scored_rows(billing.raw_usage(spark, base_dir)).groupBy("SKU_Clean")
               .agg(F.count_if(c("Anomaly_Flag")).alias("spikes")))
     joined = groups.join(spikes, groups["SKU_Clean"].eqNullSafe(spikes["SKU_Clean"]), "left")
     return joined.select(
@@ -536,7 +537,7 @@ def preview_account_ticket_rows(spark, base_dir, k: int = 10):
 
 def flag_summary(spark, base_dir):
     cleaned = _cleaned(spark, base_dir)
-    scored = billing.scored_rows(cleaned)
+    scored = billing.scored_rows(billing.raw_usage(spark, base_dir))
     flags = [
         ("ts_parse_failed", c("TS_Parse_Failed")),
         ("usage_missing", c("Usage_Seconds").isNull()),

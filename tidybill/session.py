@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.filterPushdown": "true",
+    # The JVM never compiles methods above this size; beyond it Spark splits the cleaning projection into smaller ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
