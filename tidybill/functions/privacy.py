@@ -37,7 +37,8 @@ SHARING_RULES = (
 
 
 def mask_emails(c: Column) -> Column:
-    return F.regexp_replace(c, EMAIL_PATTERN, EMAIL_MASK)
+    # Most texts have no address, and the pattern is slow on long words.
+    return F.when(~c.contains("@"), c).otherwise(F.regexp_replace(c, EMAIL_PATTERN, EMAIL_MASK))
 
 
 def mask_phones(c: Column) -> Column:
