@@ -60,6 +60,17 @@ def test_edited_copies(docs, rows, odd_docs, no_docs):
     assert compare_with_edits(odd_docs).count() == odd_docs.count() and compare_with_edits(no_docs).count() == 0
 
 
+def test_edited_tables_and_lists_stay_like_their_originals(spark):
+    """Made-up lists of 80 words: without a common word, with one in the last quarter, with one near the start, and of common words only."""
+    lists = [[f"item{i}x{k}" for k in range(80)] for i in range(4)]
+    lists[1][70], lists[2][3] = "the", "the"
+    lists.append(["la", "de", "el", "y"] * 20)
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lists)], "doc_id long, text string")
+    got = sorted(compare_with_edits(docs).collect())
+    assert all(r["near_edited"] > 0.5 for r in got[:4]) and got[4]["near_edited"] > 0.1
+    assert all(r["near_next"] == 0 for r in got)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, no_docs):
     draw = random.Random(5)
     words = {"one": ["the", "and", "was", "with"], "two": ["der", "und", "nicht", "für"]}

@@ -1,6 +1,7 @@
 """SpotSigs fingerprints: sets of short chains of content words that follow common words.
 
 Common words are spread evenly through prose and rare in menus, tables and junk, so the chains mark the running text.
+Long stretches without common words, as in tables, lists and other languages, are marked by their runs of three words.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ COMMON_WORDS = tuple(
     "de la le et les en un du une que est pour par dans qui sur au pas avec "
     "el y los las se del por con no una su para es al lo".split())
 
+#: Words after a common word that its chain speaks for; runs of three words mark what follows.
+REACH = 8
+
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[list(b".,;:!?()[]{}\"'|#*$%&<>=-_/\\")] = 32
@@ -45,12 +49,16 @@ class SignatureSets:
         place, first = place[same], first[same]
         codes = mixed(hashes[place] * _ONE + mixed(hashes[content[first]] * _TWO + hashes[content[first + 1]]))
         owner = doc[place]
-        # Texts without a chain, such as tables and lists, are marked by all runs of three words, or else as a whole.
-        place = np.flatnonzero((np.bincount(owner, minlength=len(texts)) == 0)[doc])
-        place = place[place + 2 < len(doc)]
+        # Whether a run counts depends only on the words just before it, so unchanged parts of two texts give the same runs.
+        place = np.arange(max(len(doc) - 2, 0))
         place = place[doc[place + 2] == doc[place]]
+        seen = np.r_[0, np.cumsum(anchor)]
+        near = seen[place + 3] - seen[np.maximum(place - REACH, offsets[doc[place]])]
+        # Long stretches of nothing but common words have no chain of their own either.
+        place = place[(near == 0) | (near == REACH + 3)]
         codes = np.r_[codes, mixed(hashes[place] * _TWO + mixed(hashes[place + 1] * _ONE + hashes[place + 2]))]
         owner = np.r_[owner, doc[place]]
+        # Texts with neither are marked as a whole.
         bare = np.flatnonzero(np.bincount(owner, minlength=len(texts)) == 0)
         codes, owner = np.r_[codes, hash_texts(texts)[bare]], np.r_[owner, bare]
         order = np.lexsort((codes, owner))
