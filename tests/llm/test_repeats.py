@@ -47,6 +47,29 @@ def test_bytes_equal_brute_force(docs, rows):
     assert got == want and sum(w[1] for w in want.values()) > 1000
 
 
+def test_rows_of_one_id_keep_their_own_new_text(spark):
+    """Made-up texts: of the rows of ids 5 and null, one is a copy of an earlier document and the others are partly new."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, d), (None, d + " " + c), (1, a), (5, a), (5, b), (5, a + " " + b), (7, b), (7, d), (7, "new " + c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    rank = lambda r: (r[0] is not None, r[0] or 0, r[1].encode())
+    seen, first, words_left, bytes_left = set(), {}, [], []
+    for doc, text in sorted(rows, key=rank):
+        words, data = text.split(), text.encode()
+        gone, cut = [False] * len(words), bytearray(len(data))
+        for i in range(len(words) - 19):
+            if (window := tuple(words[i:i + 20])) in seen:
+                gone[i:i + 20] = [True] * 20
+            seen.add(window)
+        for i in range(len(data) - 49):
+            if first.setdefault(data[i:i + 50], doc) != doc:
+                cut[i:i + 50] = b"\1" * 50
+        words_left.append((str(doc), " ".join(w for w, g in zip(words, gone) if not g)))
+        bytes_left.append((str(doc), bytes(x for x, g in zip(data, cut) if not g)))
+    assert sorted((str(r[0]), r[1]) for r in remove_repeated_passages(docs).select("row.doc_id", "kept_text").collect()) == sorted(words_left)
+    assert sorted((str(r[0]), bytes(r[1])) for r in remove_repeated_bytes(docs).select("row.doc_id", "kept").collect()) == sorted(bytes_left)
+
+
 def test_repeated_rows_null_ids_and_empty_tables(odd_docs, no_docs):
     for remove in (remove_repeated_passages, remove_repeated_bytes):
         assert remove(odd_docs).count() == odd_docs.count()

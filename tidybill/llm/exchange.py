@@ -8,7 +8,7 @@ and equal windows have equal minimisers. Two passes keep the traffic small:
    documents share costs a row for each part, not for each document;
 2. only runs whose minimiser was seen twice send their text, each distinct text once for each part.
 
-Documents whose whole text an earlier one has are known to repeat in full, and send nothing in the second pass.
+Rows whose whole text an earlier document has are known to repeat in full, and send nothing in the second pass.
 
 Parts are sets of documents of about ``PART_BYTES`` of text, dealt by the hash of the id. Places are
 unit numbers counted through a part, in the order of (id, text); the order is the same in each pass.
@@ -17,6 +17,7 @@ Null ids come first and count as one document.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -118,9 +119,11 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
     def runs(part: pa.Table, known: pa.Table) -> pa.Table:
         if not part.num_rows:
             return pa.table({"key": [], "packed": [], "part": [], "doc": [], "place": [], "size": []}, schema=RUN_ARROW)
-        copies, known = np.sort(known["copy"].drop_null().to_numpy()), np.sort(known["key"].drop_null().to_numpy())
+        copies = known.filter(pc.is_valid(known["copy"]))
+        known = np.sort(known["key"].drop_null().to_numpy())
         part = ordered(part)
         texts, docs = Texts.of(part["text"]), part["doc"].to_numpy()
+        copied_row = _copied_rows(texts, docs, copies["copy"].to_numpy(), copies["digest"].to_pylist())
         unit, found = 0, []
         for lo, x in texts.slices():
             found.append((lo, x, unit, windows.runs(x)))
@@ -132,8 +135,8 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
             wanted |= np.concatenate([f[3][3] for f in found])
         done, rows, copied = 0, [], []
         for lo, x, unit, (key, first, last, _) in found:
-            doc = docs[lo + np.searchsorted(windows.offsets(x), first, "right") - 1]
-            copy = _isin_sorted(doc, copies)
+            row = lo + np.searchsorted(windows.offsets(x), first, "right") - 1
+            doc, copy = docs[row], copied_row[row]
             copied.append((first[copy] + unit, last[copy] + unit + windows.length))
             take = wanted[done:done + len(key)] & ~copy
             done += len(key)
@@ -159,8 +162,9 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
     twice = parts.groupBy("part").applyInArrow(minimisers, "key bigint, part int").repartition("key").mapInArrow(shared, "part int, key bigint")
     whole = parts.select("part", "doc", F.md5(F.col("text").cast("binary")).alias("digest"))
     first = whole.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
-    copies = whole.join(first, "digest").where("doc > first").select("part", F.lit(None).cast("bigint").alias("key"), F.col("doc").alias("copy"))
-    known = twice.withColumn("copy", F.lit(None).cast("bigint")).unionByName(copies)
+    copies = whole.join(first, "digest").where("doc > first").select(
+        "part", F.lit(None).cast("bigint").alias("key"), F.col("doc").alias("copy"), F.unhex("digest").alias("digest"))
+    known = twice.unionByName(copies, allowMissingColumns=True)
     sent = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(runs, RUN_SCHEMA)
     return sent.repartition("key").sortWithinPartitions(order).mapInArrow(compare, SPAN_SCHEMA)
 
@@ -169,6 +173,15 @@ RUN_ARROW = pa.schema([("key", pa.int64()), ("packed", pa.binary()), ("part", pa
 SPAN_ARROW = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("last", pa.int64())])
 
 
+def _copied_rows(texts: Texts, docs: np.ndarray, copies: np.ndarray, digests: list[bytes]) -> np.ndarray:
+    """Which rows are known copies, by id and text: rows of one id may differ in their texts."""
+    out, known, data = np.zeros(len(docs), bool), set(zip(copies.tolist(), digests, strict=True)), memoryview(texts.data)
+    for i in np.flatnonzero(_isin_sorted(docs, np.sort(copies))).tolist():
+        digest = hashlib.md5(data[texts.offsets[i]:texts.offsets[i + 1]], usedforsecurity=False).digest()
+        out[i] = (int(docs[i]), digest) in known
+    return out
+
+
 def _isin_sorted(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     at = np.searchsorted(known, values)
     return (at < len(known)) & (known[np.minimum(at, len(known) - 1)] == values) if len(known) else np.zeros(len(values), bool)
