@@ -8,9 +8,10 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from tidybill.llm import language
 from tidybill.llm.components import components
 from tidybill.llm.gray_index import GrayIndex
-from tidybill.llm.language import predict_languages
+from tidybill.llm.language import predict_languages, train
 from tidybill.llm.mixture import fit_lengths, mix_sources, shared_targets
 from tidybill.llm.packing import best_bounds, token_batches
 from tidybill.llm.sharding import byte_shards
@@ -81,6 +82,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, no_docs):
     assert predict_languages(no_docs, no_docs).count() == 0
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    rows = [(i, f"text {'abcdefgh'[i % 8]}" if i < 8 else "text a", "one") for i in range(60)]
+    docs, seen = spark.createDataFrame(rows, "doc_id long, text string, lang string"), []
+    monkeypatch.setattr(language, "train", lambda texts, *a, **b: seen.extend(texts) or train(texts, *a, **b))
+    predict_languages(docs, docs, per_language=8)
+    assert sorted(seen) == [f"text {x}" for x in "abcdefgh"]
+
+
 def test_archives_come_back_whole(spark, tmp_path):
     pages = [(1, "http://a/\r\nx", "same"), (2, None, "same"), (3, "http://c", None), (4, "http://d", "é\r\n\r\n" * 50), (5, "u", ""), (None, "n", "same")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

@@ -122,15 +122,17 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
                       id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for each row of ``docs``, judged by its whole text.
 
-    The network learns from the text and language of at most ``per_language`` rows of ``labelled`` for each language, drawn
+    The network learns from the text and language of at most ``per_language`` distinct texts of ``labelled`` for each language, drawn
     by a seeded hash among those of at most ``max_chars`` characters. The score of a language is its mean chance over all
     windows of the text. Null texts and texts without a letter are ``und`` with score 1; so is every text, with
     score 0, if no labels are given. Equal texts get equal predictions. Repeated rows come out repeated.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"), "text")
-    sample = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= max_chars)) \
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n").collect()
+    order = Window.partitionBy("lang").orderBy("draw")
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(seed), text_col).alias("draw")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= max_chars))
+    # Copies are told by their hash, so that only the texts drawn are moved.
+    drawn = usable.select("lang", "draw").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
+    sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).select("text", "lang").distinct().collect()
     sample.sort()
     net = train([r["text"] for r in sample], [r["lang"] for r in sample], seed=seed)
 
