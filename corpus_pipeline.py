@@ -5,6 +5,7 @@ Each stage takes (spark, docs, folder) and returns a DataFrame. All but the last
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,18 @@ from tidybill.llm.packing import token_batches
 from tidybill.llm.passages import remove_repeated_passages
 from tidybill.llm.repetition import quality_rules
 from tidybill.llm.simhash import simhash_groups
-from tidybill.session import work_dir
+from tidybill.session import checkpoint_root, work_dir
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, unique and the same at each reading; ids may be missing or repeated. Frames that are no plain file read are stored."""
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        except AnalysisException:
+            pass
+    checkpoint_root(docs.sparkSession)
+    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,10 +34,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of smallest id in each group of near copies. Rows of null id stay only in groups without any id."""
-    groups = simhash_groups(docs, shingle=3, max_bits=2)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_stays"))
-    return docs.join(stay, docs["doc_id"].eqNullSafe(F.col("_stays")), "left_semi")
+    """One row of each group of near copies: that of smallest id. A row of null id stays only in a group without any id."""
+    keyed = _with_row_keys(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "_row")
+    stay = simhash_groups(keyed, shingle=3, max_bits=2, keep=("_row",)).groupBy("root").agg(F.min(rank).alias("best")).select("best._row")
+    return keyed.join(stay, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,9 +50,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mixture takes it: up to twice, or not at all."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    keyed = _with_row_keys(docs)
+    copies = mix_sources(keyed, keep=("_row",)).select("_row", F.col("copies").alias("_copies")).where("_copies > 0")
+    taken = keyed.join(copies, "_row")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

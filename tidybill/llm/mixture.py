@@ -65,8 +65,9 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: float) -> np.nd
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2, seed: int = 0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` for each row of ``docs``.
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken`` and the columns ``keep`` for each row of ``docs``.
 
     Sources get ``weights`` in turn, by code point, null last, and share ``share`` times all words; see
     ``shared_targets``. A document is taken whole 0 to ``most`` times: each as often as fits the target, and some once
@@ -76,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """
     checkpoint_root(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), draw.alias("draw"),
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), draw.alias("draw"), *keep,
                        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")).withColumn(
         "part", F.pmod("draw", F.lit(DRAWS)).cast("int")).checkpoint()
     lengths = rows.groupBy("source", "size", "part").agg(F.count("*").alias("count"))
@@ -110,4 +111,4 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     copies = F.col("base") + F.when(F.col("before") + F.col("number") <= F.col("more"), 1).otherwise(0)
     return rows.withColumn("number", number).alias("r").join(
         cells.alias("k"), F.col("r.source").eqNullSafe(F.col("k.source")) & (F.col("r.size") == F.col("k.size")) & (F.col("r.part") == F.col("k.part"))) \
-        .select("doc_id", "r.size", "source_size", "target", copies.alias("copies"), (copies * F.col("r.size")).alias("taken"))
+        .select("doc_id", "r.size", "source_size", "target", copies.alias("copies"), (copies * F.col("r.size")).alias("taken"), *keep)

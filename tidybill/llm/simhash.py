@@ -45,12 +45,13 @@ def fingerprints(texts: Texts, shingle: int) -> np.ndarray:
     return out
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` for each row of ``docs``.
+def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (bigint), ``component_id``, ``root`` and the columns ``keep`` for each row of ``docs``.
 
     Rows whose fingerprints differ in at most ``max_bits`` bits are linked; ``component_id`` is the smallest id
     reachable through links. Wordless and null texts have fingerprint zero and link like any other. Rows of null id
-    take part in links and get the smallest non-null id, null if there is none. Repeated rows come out repeated.
+    take part in links and get the smallest non-null id, null if there is none; ``root``, a fingerprint, tells also groups without ids apart. Repeated rows come out repeated.
 
     Codes within k differing bits agree on at least one choice of blocks out of k + 2, so distinct fingerprints are
     dealt by each such choice, the fixed top nodes of the index. Each task searches its codes with a Gray-order
@@ -61,15 +62,17 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, texts in Texts.of(batch["text"]).slices():
-                yield pa.record_batch({"id": batch["id"].slice(lo, len(texts)), "code": fingerprints(texts, shingle).view(np.int64)})
+                yield pa.record_batch({"id": batch["id"].slice(lo, len(texts)), "code": fingerprints(texts, shingle).view(np.int64),
+                                       **{c: batch[c].slice(lo, len(texts)) for c in keep}})
 
-    prints = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(read, "id bigint, code bigint").checkpoint()
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), *keep)
+    prints = rows.mapInArrow(read, rows.select("id", F.lit(0).cast("bigint").alias("code"), *keep).schema).checkpoint()
     codes = prints.groupBy("code").agg(F.min("id").alias("first"))
     groups = components(_links(codes.select("code"), max_bits))
     rooted = codes.join(groups, codes["code"] == groups["node"], "left").select("code", "first", F.coalesce("root", "code").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("code", "component_id")
-    return prints.join(named, "code").select(F.col("id").alias("doc_id"), F.col("code").alias("fingerprint"), "component_id")
+    named = rooted.join(smallest, "root").select("code", "component_id", "root")
+    return prints.join(named, "code").select(F.col("id").alias("doc_id"), F.col("code").alias("fingerprint"), "component_id", "root", *keep)
 
 
 def _links(codes: DataFrame, max_bits: int) -> DataFrame:
