@@ -15,6 +15,7 @@ from tidybill.llm.signatures import compare_with_edits
 from tidybill.llm.simhash import simhash_groups
 from tidybill.llm.suffix_index import remove_repeated_bytes
 from tidybill.llm.warc import read_records, write_archives
+from tidybill.llm.whitening import whiten
 from tidybill.session import work_dir
 
 
@@ -84,3 +85,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = predict_languages(docs, docs.where(~held_out))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the sixteen largest principal components, scaled to variance one."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"), components=16, scale=64)
