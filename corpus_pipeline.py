@@ -1,6 +1,7 @@
 """Prepares a text corpus for training: quality rules, near copies, repeated passages, source mixture, packing.
 
-Each stage takes (spark, docs, folder) and returns a DataFrame. All but the last return the columns of the documents.
+Each stage takes (spark, docs, folder) and returns a DataFrame. All but the last return the columns of the documents, whatever their names.
+Texts may have any length; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -17,15 +18,19 @@ from tidybill.llm.simhash import simhash_groups
 from tidybill.session import checkpoint_root, work_dir
 
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """Adds ``_row``, unique and the same at each reading; ids may be missing or repeated. Frames that are no plain file read are stored."""
+def _with_row_keys(docs: DataFrame, *columns: str) -> DataFrame:
+    """Each row of ``docs`` as a struct ``doc``, with ``columns`` of it and ``row_key`` beside.
+
+    The key is unique and the same at each reading; ids may be missing or repeated. Frames that are no plain file read are stored.
+    """
+    own = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *columns]
     if docs._jdf.queryExecution().analyzed().children().isEmpty():
         try:
-            return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            return docs.select(*own, F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
         except AnalysisException:
             pass
     checkpoint_root(docs.sparkSession)
-    return docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    return docs.select(*own, F.monotonically_increasing_id().alias("row_key")).checkpoint()
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,10 +40,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near copies: that of smallest id. A row of null id stays only in a group without any id."""
-    keyed = _with_row_keys(docs)
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "_row")
-    stay = simhash_groups(keyed, shingle=3, max_bits=2, keep=("_row",)).groupBy("root").agg(F.min(rank).alias("best")).select("best._row")
-    return keyed.join(stay, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    keyed = _with_row_keys(docs, "doc_id", "text")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "row_key")
+    stay = simhash_groups(keyed, shingle=3, max_bits=2, keep=("row_key",)).groupBy("root").agg(F.min(rank).alias("best")).select("best.row_key")
+    return keyed.join(stay, "row_key", "left_semi").select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,10 +55,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mixture takes it: up to twice, or not at all."""
-    keyed = _with_row_keys(docs)
-    copies = mix_sources(keyed, keep=("_row",)).select("_row", F.col("copies").alias("_copies")).where("_copies > 0")
-    taken = keyed.join(copies, "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[f"`{c}`" for c in docs.columns])
+    keyed = _with_row_keys(docs, "doc_id", "text", "source")
+    copies = mix_sources(keyed, keep=("row_key",)).select("row_key", "copies").where("copies > 0")
+    taken = keyed.join(copies, "row_key").select("doc", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select("doc.*")
 
 
 def packed_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -103,6 +103,23 @@ def test_archives_come_back_whole(spark, tmp_path):
     assert write_archives(frame.limit(0), f"file://{tmp_path}").count() == 0
 
 
+def test_no_payload_is_lost_when_pages_lack_or_share_ids(spark, tmp_path):
+    draw = random.Random(9)
+    pages = [(draw.choice([None, None, 1, 2, 3, 4]), "u", draw.choice(["a", "b", "c", "", None, "long " * 9])) for _ in range(60)] + [(None, "u", "alone"), (None, "u", "alone"), (9, "u", "x" * 3_000_000)]
+    for least in (0, 2):
+        folder = f"file://{tmp_path}/{least}"
+        got = read_records(write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4), folder, least), folder).collect()
+        want = []
+        for page, _, text in pages:
+            same = [p for p, _, t in pages if (t or "") == (text or "")]
+            largest = max((p for p in same if p is not None), default=None)
+            refers = largest if len((text or "").encode()) >= least and page != largest else None
+            want.append((page, payload_digest((text or "").encode()), refers))
+        assert sorted(((r["page_id"], r["payload_digest"], r["refers_to"]) for r in got), key=repr) == sorted(want, key=repr)
+        stored = {r["payload_digest"]: bytes(r["payload"]) for r in got if r["record_type"] == "response"}
+        assert all(stored[payload_digest((t or "").encode())] == (t or "").encode() for _, _, t in pages)
+
+
 def test_mixture_meets_its_targets(docs, odd_docs, no_docs):
     got = mix_sources(docs).collect()
     total = sum(r["size"] for r in got)
@@ -122,14 +139,24 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, no_docs):
     draw = random.Random(6)
     texts = ["".join(draw.choice("ab ") for _ in range(draw.randint(0, 60))) for _ in range(3000)]
     docs = spark.createDataFrame(list(enumerate(texts + texts[:500])), "doc_id long, text string")
-    got = byte_shards(docs, 4, max_group=0.05).toPandas()
+    got = byte_shards(docs, 4).toPandas()
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 4 and sizes.max() - sizes.min() < 0.02 * sizes.sum()
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
-    assert (got.merge(docs.toPandas(), on="doc_id").groupby("text")["shard"].nunique() == 1).mean() > 0.99
+    assert (got.merge(docs.toPandas(), on="doc_id").groupby("text")["shard"].nunique() == 1).all()
     assert byte_shards(no_docs, 4).count() == 0
 
 
+def test_groups_larger_than_a_shard_have_one_for_themselves(spark):
+    texts = ["hot " * 20] * 500 + ["warm " * 10] * 300 + [f"text {i} " * 3 for i in range(1000)] + [None] * 30
+    got = byte_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).toPandas()
+    got["text"] = got["doc_id"].map(lambda i: texts[i])
+    assert (got.groupby("text", dropna=False)["shard"].nunique() == 1).all() and len(got) == len(texts)
+    assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
+    rest = got[~got["text"].isin(texts[:800])].groupby("shard")["size"].sum()
+    assert set(rest.index) == set(range(6)) and rest.max() < 1.1 * rest.min()
+
+
 def test_bounds_pad_least_and_batches_keep_their_budget(docs, odd_docs, no_docs):
     lengths, counts = np.array([1, 2, 5, 9, 10, 30]), np.array([5, 1, 7, 2, 2, 1])
     padding = lambda upper: sum(c * (min(u for u in upper if u >= n) - n) for n, c in zip(lengths, counts))

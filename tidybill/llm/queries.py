@@ -68,10 +68,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages to WARC archives and reads them back through the index."""
     out = work_dir(spark, "warc")
     index = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), out, min_bytes=0)
-    records = read_records(index, out).select("page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("bigint").alias("own_bytes"))
-    stored = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("_id")).agg(F.first("own_bytes").alias("stored_bytes"))
-    return records.join(stored, F.col("refers_to") == F.col("_id"), "left").select(
-        "page_id", F.coalesce("own_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    # Stored, so that the archives are read once.
+    records = read_records(index, out).select("page_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("bigint").alias("own_bytes")).checkpoint()
+    stored = records.where("own_bytes is not null").groupBy(F.col("payload_digest").alias("_digest")).agg(F.first("own_bytes").alias("stored_bytes"))
+    return records.join(stored, F.col("payload_digest") == F.col("_digest")).select(
+        "page_id", F.col("stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
 
 
 def edited_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ RECORD = "page_id bigint, record_type string, refers_to bigint, payload_digest s
 #: Ranges closer than this are read at once, up to a total of READ_BYTES.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 ARCHIVE_BYTES = 1 << 30
+#: Archived bytes that one task reads.
+TASK_BYTES = 16 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -39,14 +41,19 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
+def _urn(page_id: int | None, digest: str) -> str:
+    """Names a record. Rows may share an id, so the digest is part of the name."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+
+
 def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     target = "".join(c if c.isprintable() and c != " " else "".join(f"%{b:02X}" for b in c.encode("utf-8", "replace")) for c in url or f"urn:page:{page_id}")
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": _urn(page_id, digest),
               "WARC-Date": date, "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{digest}"}
     if refers_to is not None:
-        fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", "WARC-Refers-To": _urn(refers_to, digest)}
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     return f"WARC/1.1\r\n{''.join(f'{k}: {v}\r\n' for k, v in fields.items())}\r\n".encode() + block + b"\r\n\r\n"
 
@@ -56,17 +63,19 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     """Writes a record for each row of ``pages`` to archives in ``folder`` and returns their stored index.
 
     Of equal payloads of at least ``min_bytes``, the row of largest id is the response and the others revisit it
-    without storing the payload again. Null payloads are empty; rows of null id revisit a row that has one. Repeated
-    rows of the largest id are all responses. An empty table gives an empty index.
+    without storing the payload again. Null payloads are empty. Rows without an id revisit a row that has one; where no row of
+    a payload has one, each is a response. Repeated rows of the largest id are all responses. Rows may share an id: each
+    gets a record of its own, and a record only ever refers to one of equal payload. An empty table gives an empty index.
     """
     checkpoint_root(pages.sparkSession)
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= min_bytes).select("page_id", F.sha1("payload").alias("digest"))
-    largest = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    revisits = digests.join(largest, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select(
-        F.col("page_id").alias("_id"), "refers_to").distinct()
-    typed = rows.join(revisits, F.col("page_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+    rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
+                        F.when(F.octet_length(payload) >= min_bytes, F.sha1(payload)).alias("digest"))
+    # Only payloads that occur more than once are joined, each by its digest; the response is the row of the largest id.
+    largest = rows.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("largest"), F.count("*").alias("n")).where(
+        "n > 1 and largest is not null").select(F.col("digest").alias("_digest"), "largest")
+    typed = rows.join(largest, F.col("digest") == F.col("_digest"), "left").select(
+        "page_id", "url", "payload", F.when(~F.col("page_id").eqNullSafe(F.col("largest")), F.col("largest")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, start, name = None, 0, ""
@@ -102,7 +111,7 @@ INDEX_TYPES = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), p
 def _parsed(record: bytes) -> tuple[int | None, str, int | None, str, bytes | None]:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    page, refers = (fields.get(k, "<urn:page:>")[len("<urn:page:"):-1] for k in ("WARC-Record-ID", "WARC-Refers-To"))
+    page, refers = (fields.get(k, "<urn:page:>").split(":")[2].rstrip(">") for k in ("WARC-Record-ID", "WARC-Refers-To"))
     kind, digest, payload = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
     if kind == "response":
         payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
@@ -114,7 +123,8 @@ def _parsed(record: bytes) -> tuple[int | None, str, int | None, str, bytes | No
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of ``index`` name, read from the archives in ``folder``.
 
-    Select rows of the index first: only their byte ranges are read, in order, and near ones in one request. Payloads are
+    Select rows of the index first: only their byte ranges are read, in order, and near ones in one request. There are as many
+    tasks as the ranges' total size calls for. A revisit's payload is that of the response with its digest. Payloads are
     checked against their digests; revisits have a null payload. A damaged record raises an error.
     """
 
@@ -139,7 +149,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), RECORD_TYPES, strict=True)], names=RECORD_NAMES)
                     found, held = [], 0
 
-    return index.select("file", "start", "length").repartitionByRange("file", "start").sortWithinPartitions("file", "start").mapInArrow(read, RECORD)
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    return index.select("file", "start", "length").repartitionByRange(tasks, "file", "start").sortWithinPartitions("file", "start").mapInArrow(read, RECORD)
 
 
 RECORD_NAMES = [c.split()[0] for c in RECORD.split(", ")]
