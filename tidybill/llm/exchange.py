@@ -79,26 +79,27 @@ def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(at), pa.py_buffer(taken)])
 
 
-def in_parts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns part, doc, text and row (the input's other columns and its id), with parts of an even size."""
+def in_parts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Columns part, doc, text and row (the input's other columns and its id), with parts of an even size; and the number of parts."""
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
     parts = int(size) // PART_BYTES + 1
     return docs.select(
         F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(parts)).cast("int").alias("part"),
         F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"),
-        F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
+        F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row")), parts
 
 
 def ordered(part: pa.Table) -> pa.Table:
     return part.take(pc.sort_indices(part.select(["doc", "text"]), [("doc", "ascending"), ("text", "ascending")]))
 
 
-def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+def repeated_spans(parts: DataFrame, number: int, windows: Windows, compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                    order: str, within: bool) -> DataFrame:
     """Spans (part, first unit, unit after the last) of windows that occur earlier.
 
     ``compare`` gets the runs that share a minimiser in one task, sorted by the column ``order``, and
-    gives the spans of those that occur earlier. ``within``: an earlier place in the same document counts.
+    gives the spans of those that occur earlier. ``within``: an earlier place in the same document counts. There are twice as many of
+    these tasks as parts (``number``), so what a task holds does not grow with the corpus.
     """
 
     def minimisers(part: pa.Table) -> pa.Table:
@@ -159,14 +160,14 @@ def repeated_spans(parts: DataFrame, windows: Windows, compare: Callable[[Iterat
             "part": np.full(len(rest) + n, here, np.int32), "doc": np.r_[doc[rest], np.zeros(n, np.int64)],
             "place": np.r_[place[rest], start], "size": np.r_[size[rest], end - start]}, schema=RUN_ARROW)
 
-    twice = parts.groupBy("part").applyInArrow(minimisers, "key bigint, part int").repartition("key").mapInArrow(shared, "part int, key bigint")
+    twice = parts.groupBy("part").applyInArrow(minimisers, "key bigint, part int").repartition(2 * number, "key").mapInArrow(shared, "part int, key bigint")
     whole = parts.select("part", "doc", F.md5(F.col("text").cast("binary")).alias("digest"))
     first = whole.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
     copies = whole.join(first, "digest").where("doc > first").select(
         "part", F.lit(None).cast("bigint").alias("key"), F.col("doc").alias("copy"), F.unhex("digest").alias("digest"))
     known = twice.unionByName(copies, allowMissingColumns=True)
     sent = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(runs, RUN_SCHEMA)
-    return sent.repartition("key").sortWithinPartitions(order).mapInArrow(compare, SPAN_SCHEMA)
+    return sent.repartition(2 * number, "key").sortWithinPartitions(order).mapInArrow(compare, SPAN_SCHEMA)
 
 
 RUN_ARROW = pa.schema([("key", pa.int64()), ("packed", pa.binary()), ("part", pa.int32()), ("doc", pa.int64()), ("place", pa.int64()), ("size", pa.int64())])

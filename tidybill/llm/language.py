@@ -127,11 +127,14 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     windows of the text. Null texts and texts without a letter are ``und`` with score 1; so is every text, with
     score 0, if no labels are given. Equal texts get equal predictions. Repeated rows come out repeated.
     """
+    # Each sixteenth of a language is cut down first, so no task ranks more than 16 * per_language texts of one.
+    part = Window.partitionBy("lang", F.pmod("draw", F.lit(16))).orderBy("draw")
     order = Window.partitionBy("lang").orderBy("draw")
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(F.lit(seed), text_col).alias("draw")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= max_chars))
     # Copies are told by their hash, so that only the texts drawn are moved.
-    drawn = usable.select("lang", "draw").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
+    first = usable.select("lang", "draw").distinct().withColumn("n", F.row_number().over(part)).where(F.col("n") <= per_language)
+    drawn = first.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
     sample = usable.join(F.broadcast(drawn), ["lang", "draw"]).select("text", "lang").distinct().collect()
     sample.sort()
     net = train([r["text"] for r in sample], [r["lang"] for r in sample], seed=seed)

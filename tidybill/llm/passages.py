@@ -32,7 +32,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     one stays. An empty table gives an empty one.
     """
     windows = Windows(window, max(1, window // 5), words=True)
-    parts = in_parts(docs, id_col, text_col)
+    parts, number = in_parts(docs, id_col, text_col)
 
     def sort_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _key_groups(batches, SORT_BYTES):
@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
             again = np.sort(order[np.r_[False, rank[order][1:] == rank[order][:-1]][:len(order)]])
             yield repeated_of(rows, row[again], inside[again], window)
 
-    found = repeated_spans(parts, windows, sort_windows, "key", within=True)
+    found = repeated_spans(parts, number, windows, sort_windows, "key", within=True)
 
     def remove(part: pa.Table, span: pa.Table) -> pa.Table:
         part = ordered(part)

@@ -20,6 +20,8 @@ from tidybill.session import checkpoint_root
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SEED = 42
+#: Codes that one task searches, about.
+TASK_CODES = 100_000
 
 
 def fingerprints(texts: Texts, shingle: int) -> np.ndarray:
@@ -96,4 +98,5 @@ def _links(codes: DataFrame, max_bits: int) -> DataFrame:
             linked = lead != np.arange(len(lead))
             yield pa.record_batch({"a": code[linked], "b": code[lead[linked]]})
 
-    return dealt.repartition("table", "bits").mapInArrow(search, "a bigint, b bigint")
+    # A task holds the codes dealt to it, so there are as many tasks as their number calls for.
+    return dealt.repartition(codes.count() * len(masks) // TASK_CODES + 1, "table", "bits").mapInArrow(search, "a bigint, b bigint")

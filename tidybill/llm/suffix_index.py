@@ -66,7 +66,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     document, so they do not remove each other's text. An empty table gives an empty one.
     """
     windows = Windows(length, max(1, length * 2 // 5), words=False)
-    parts = in_parts(docs, id_col, text_col)
+    parts, number = in_parts(docs, id_col, text_col)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, seen = SuffixFamily(), {}
@@ -91,7 +91,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 again = np.flatnonzero(family.add(np.ascontiguousarray(strings).view(f"S{length}").ravel(), owner) < owner)
                 yield repeated_of(rows, lo + row[again], inside[again], length)
 
-    found = repeated_spans(parts, windows, match, "doc", within=False)
+    found = repeated_spans(parts, number, windows, match, "doc", within=False)
 
     def remove(part: pa.Table, span: pa.Table) -> pa.Table:
         part = ordered(part)
