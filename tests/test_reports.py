@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import base_row, raw_frame
 from tidybill import schema as S
 from tidybill.functions.text import plain_number
-from tidybill.functions.times import event_time_fields
+from tidybill.functions.times import parse_event_time
 from tidybill.operators import dedup, lookup, profile
 from tidybill.plans import jobs
 from tidybill.sources.xlsx import WorkbookError, decode_workbook
@@ -36,11 +36,13 @@ def test_shape_counts_every_column(spark):
     assert (got["n_columns"], got["column_names"]) == (2, ["_a", "b"])
 
 
-def test_flag_summary_takes_totals_from_elsewhere_without_a_join(spark):
-    extra = spark.createDataFrame([("copy", 2, 8)], "flag string, true_count bigint, _rows bigint")
-    found = profile.flag_summary(spark.range(4), [("low", F.col("id") < 1)], extra=extra)
-    assert {r["flag"]: (r["true_count"], r["false_count"], r["true_rate"]) for r in found.collect()} == {"low": (1, 3, 0.25), "copy": (2, 6, 0.25)}
+def test_flag_rates_come_from_one_aggregate(spark):
+    rows = spark.createDataFrame([(3, 1), (5, 1)], "n bigint, low bigint")
+    counts = [("low", F.sum("low")), ("copy", F.sum("n") - F.count("*"))]
+    found = profile.flag_rates(rows, F.sum("n"), counts)
+    assert {r["flag"]: (r["true_count"], r["false_count"], r["true_rate"]) for r in found.collect()} == {"low": (2, 6, 0.25), "copy": (6, 2, 0.75)}
     assert "Join" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
+    assert {tuple(r)[1:] for r in profile.flag_rates(rows.limit(0), F.sum("n"), counts).collect()} == {(0, 0, None)}
 
 
 def test_numbers_too_large_for_a_double_are_null(spark):
@@ -51,7 +53,7 @@ def test_numbers_too_large_for_a_double_are_null(spark):
 @pytest.mark.parametrize("text, read", [("2025-03-04 05:06", True), ("2025-3-4 05:06", False), ("2025-03-04 5:06", False), ("0000-03-04 05:06", False)])
 def test_event_times_need_two_digits_and_a_year(spark, text, read):
     rows = spark.createDataFrame([(text,)], "v string")
-    assert (rows.select(event_time_fields(F.col("v"))).first()[0] is not None) == read
+    assert (rows.select(parse_event_time(F.col("v"))).first()[0] is not None) == read
 
 
 def _workbook(cell):

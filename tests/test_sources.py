@@ -1,5 +1,6 @@
 """Sources and sinks: workbook decoding, raw CSV reading and the clean CSV round trip."""
 
+import gzip
 import io
 import os
 import tempfile
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tidybill import schema as S
 from tidybill.plans import billing, jobs
 from tidybill.sources import csv as csv_io
+from tidybill.sources import files
 from tidybill.sources import workbooks as wb
 from tidybill.sources.raw import read_usage_parquet, with_reader_nulls
 from tests.helpers import raw_frame
@@ -128,3 +130,12 @@ def test_csv_files_with_other_headers_are_read_by_name(spark, tmp_path):
     for read in (csv_io.read_raw_csv, csv_io.read_raw_csv_inferred):
         got = read(spark, f"{tmp_path}/of 100%/*").orderBy(S.LINE).select(S.LINE, "Account", "TS", "Usage").collect()
         assert [tuple(r) for r in got] == [(1, "a,1", "two\nlines", "007"), (2, " b", None, "1.0")]
+
+
+def test_headers_are_read_without_the_files(tmp_path):
+    long = tmp_path / "a b%.csv"
+    long.write_bytes(b"x,y\r\n" + b"1,2\n" * 1_000_000)
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    assert files.first_line(f"file:{long}") == b"x,y" and files.first_line(f"{tmp_path}/c.csv.gz") == b"one"
+    with open(long, "rb", buffering=0) as stream:
+        assert files.line_of(stream) == b"x,y" and stream.tell() <= 1 << 16

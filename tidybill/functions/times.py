@@ -16,81 +16,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidybill.functions import vocab
-from tidybill.functions.text import TOKENS_BASIC, is_missing, strip_ws
+from tidybill.functions.text import strip_ws
 
-_SHAPE = (
-    r"^(?:((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})|([0-9]{2})/([0-9]{2})/((?!0000)[0-9]{4}))"
-    r"(?:([ T])([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?(?:\.[0-9]+)?"
-    r" ?(Z|UTC|GMT|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$"
-)
-_FIELDS = "|".join(f"${i}" for i in range(1, 12))
+# A date, and a time with or without a zone, after the repairs.
+_SHAPE = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+          r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?(?:\.[0-9]+)? ?(?:Z|UTC|GMT|[+-][0-9]{2}(?::?[0-9]{2})?)?)?$")
+_SLASHES = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})"
 
 # Valid range of Spark timestamps, in microseconds since the epoch (0001-01-01 .. 9999-12-31).
 MIN_MICROS = -62135596800000000
 MAX_MICROS = 253402300799999999
 
 
-def _int(s: Column) -> Column:
-    return F.when(s != "", s.try_cast("int"))
+def _character(text: Column, place: int, length: int = 1) -> Column:
+    return F.substr(text, F.lit(place), F.lit(length))
 
 
-def event_time_fields(c: Column) -> Column:
-    """The repaired event time split into its 11 shape fields, or NULL when the shape is wrong.
+def repaired_time(c: Column) -> Column:
+    """Event time text with the year first, hyphens in the date, and hours of 24 to 47 after a space brought below 24.
 
-    Fields: year, month, day (ISO order); first, second, year (slash order); separator,
-    hour, minute, second; zone. Unmatched optional fields are empty strings.
+    A look at single characters tells most times that need no repair, which is cheaper than a pattern.
     """
     t = strip_ws(c)
-    t = F.regexp_replace(t, r"([0-9]{4})/([0-9]{2})/([0-9]{2})", "$1-$2-$3")
-    t = F.regexp_replace(t, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$2-$1")
-    fields = F.split(F.regexp_replace(t, _SHAPE, _FIELDS), r"\|")
-    return F.when(~is_missing(c, TOKENS_BASIC) & t.rlike(_SHAPE), fields)
-
-
-def event_time_from_fields(parts: Column) -> Column:
-    """UTC timestamp from ``event_time_fields``; NULL for impossible dates and times."""
-    iso = parts[0] != ""
-    first, second = _int(parts[3]), _int(parts[4])
-    year = F.when(iso, _int(parts[0])).otherwise(_int(parts[5]))
-    month = F.when(iso, _int(parts[1])).when(first > 12, second).otherwise(first)
-    day = F.when(iso, _int(parts[2])).when(first > 12, first).otherwise(second)
-
-    sep = parts[6]
-    hh, mi = _int(parts[7]), _int(parts[8])
-    ss = F.coalesce(_int(parts[9]), F.lit(0))
-    hour = (F.when(sep == "", F.lit(0))
-            .when(hh <= 23, hh)
-            .when((sep == " ") & (hh <= 47), hh - 24))
-    minute = F.when(sep == "", F.lit(0)).when(mi <= 59, mi)
-    second_ = F.when(ss <= 59, ss)
-
-    zone = parts[10]
-    offset = F.regexp_replace(zone, r"^([+-][0-9]{2}):?([0-9]{2})?$", "$1:$2")
-    offset = F.when(zone.isin("", "Z", "UTC", "GMT"), F.lit("+00:00")).otherwise(
-        F.when(F.length(offset) == 4, F.concat(offset, F.lit("00"))).otherwise(offset))
-    return F.try_make_timestamp(year, month, day, hour, minute, second_.cast("decimal(8,6)"), offset)
+    slashed = F.regexp_replace(t, r"([0-9]{4})/([0-9]{2})/([0-9]{2})", "$1-$2-$3")
+    day_first = F.when(_character(t, 1, 2) > "12", F.regexp_replace(slashed, _SLASHES, "$3-$2-$1"))
+    t = F.when(t.contains("/"), F.coalesce(day_first, F.regexp_replace(slashed, _SLASHES, "$3-$1-$2"))) \
+        .when(_character(t, 3) == "-", F.regexp_replace(t, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})", "$3-$2-$1")).otherwise(t)
+    hour = _character(t, 12, 2)
+    early = F.concat(_character(t, 1, 11), F.lpad((hour.try_cast("int") - 24).cast("string"), 2, "0"), F.substr(t, F.lit(14)))
+    return F.when((_character(t, 11) == " ") & hour.between("24", "47"), early).otherwise(t)
+
+
+def utc_time(t: Column) -> Column:
+    """UTC timestamp from ``repaired_time``, without fractions of a second; NULL for other shapes and impossible times."""
+    zone = F.when(F.substr(t, F.lit(17)).rlike("[ZCT+-]"), "").otherwise("Z")
+    length, seconds = F.length(t), _character(t, 17) == ":"
+    whole = (F.when((length == 19) & seconds, F.concat(t, F.lit("Z"))).when(length == 16, F.concat(t, F.lit(":00Z")))
+             .when(length == 10, F.concat(t, F.lit(" 00:00:00Z"))).when(seconds, F.concat(t, zone))
+             .otherwise(F.concat(_character(t, 1, 16), F.lit(":00"), F.substr(t, F.lit(17)), zone)))
+    at = F.when(t.rlike(_SHAPE), whole).try_cast("timestamp")
+    micros = F.unix_micros(at)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(1_000_000)))
 
 
 def parse_event_time(c: Column) -> Column:
     """Mixed-format event time to a UTC timestamp with whole seconds; NULL when not parseable.
 
-    A single expression, convenient on small inputs. Table jobs use ``with_event_time``,
-    which computes the split fields once in their own projection.
+    A single expression, convenient on small inputs. Table jobs use ``with_event_time``, which repairs the text only once.
     """
-    return event_time_from_fields(event_time_fields(c))
+    return utc_time(repaired_time(c))
 
 
 def with_event_time(df: DataFrame, raw: str, out: str) -> DataFrame:
     """Add ``out``, the parsed UTC time of column ``raw``, in two projections.
 
-    The shape fields are an intermediate column referenced many times by the second
-    projection, so Catalyst keeps the projections apart and evaluates the regular
-    expressions once per row.
+    The second projection refers to the repaired text many times, so Catalyst keeps the projections apart and
+    repairs it once per row.
     """
-    fields = f"_{out}_fields"
-    return (df.withColumn(fields, event_time_fields(F.col(raw)))
-            .withColumn(out, event_time_from_fields(F.col(fields)))
-            .drop(fields))
+    text = f"_{out}_text"
+    return df.withColumn(text, repaired_time(F.col(raw))).withColumn(out, utc_time(F.col(text))).drop(text)
 
 
 def ts_parse_failed(raw: Column, parsed: Column) -> Column:

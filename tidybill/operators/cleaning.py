@@ -6,7 +6,9 @@ the expressions are all native, so the stage runs in whole-stage generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
@@ -18,23 +20,19 @@ from tidybill.functions import text as tx
 from tidybill.functions import times as tm
 
 
-def clean_keys(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> DataFrame:
-    """Add the clean account, UTC time and SKU to a raw frame whose export columns already hold reader nulls."""
-    c = F.col
-    return df.withColumn("_ts_fields", tm.event_time_fields(c("TS"))).select(
-        *df.columns,
-        ids.clean_account_id(c("Account")).alias("Account_Clean"),
-        tm.event_time_from_fields(c("_ts_fields")).alias("TS_UTC"),
-        ids.clean_sku(c("SKU"), sku_aliases).alias("SKU_Clean"),
-    )
+@lru_cache(maxsize=4)
+def _columns(spark: SparkSession) -> tuple[Column, list[Column], list[Column], list[Column]]:
+    """The repaired event time, the clean keys, the other clean columns, and those that follow from them.
 
-
-def clean_columns(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> DataFrame:
-    """Add every clean column to a raw frame; those of ``clean_keys`` may be there already."""
+    Columns name their inputs, so those built once serve all tables of a session. Building them takes longer than planning a job.
+    """
     c = F.col
-    keyed = df if set(S.DEDUP_KEYS) <= set(df.columns) else clean_keys(df, sku_aliases)
-    base = keyed.select(
-        "*",
+    keys = [
+        ids.clean_account_id(c("Account")).alias("Account_Clean"),
+        tm.utc_time(c("_ts_text")).alias("TS_UTC"),
+        ids.clean_sku(c("SKU")).alias("SKU_Clean"),
+    ]
+    cleaned = [
         ms.usage_seconds(c("Usage"), c("Unit")).alias("Usage_Seconds"),
         ms.clean_cost(c("Cost")).alias("Cost_Clean"),
         cat.clean_currency(c("Currency")).alias("Currency_Clean"),
@@ -54,9 +52,8 @@ def clean_columns(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> D
         cat.clean_sla_event(c("SLA_Event")).alias("SLA_Event_Clean"),
         tx.plain_number(c("Log_Skew_Seconds")).alias("Log_Skew_Seconds_Clean"),
         tx.plain_number(c("Usage")).alias("Usage_Number"),
-    )
-    return base.select(
-        "*",
+    ]
+    derived = [
         ms.cost_to_inr(c("Cost_Clean"), c("Currency_Clean"), c("FX_Rate_Clean")).alias("Cost_INR"),
         tm.correct_skew(c("TS_UTC"), c("Log_Skew_Seconds_Clean")).alias("TS_UTC_Corrected"),
         tm.ts_parse_failed(c("TS"), c("TS_UTC")).alias("TS_Parse_Failed"),
@@ -64,4 +61,18 @@ def clean_columns(df: DataFrame, sku_aliases: dict[str, str] | None = None) -> D
         cat.allocation_valid(c("Department_Clean"), c("Project_Clean")).alias("Cost_Allocation_Valid"),
         ms.is_idle(c("Usage_Seconds")).alias("Is_Idle_Resource"),
         tm.large_skew(c("Log_Skew_Seconds_Clean")).alias("Large_Skew"),
-    )
+    ]
+    return tm.repaired_time(c("TS")), keys, cleaned, derived
+
+
+def clean_keys(df: DataFrame) -> DataFrame:
+    """Add the clean account, UTC time and SKU to a raw frame whose export columns already hold reader nulls."""
+    time, keys, _, _ = _columns(df.sparkSession)
+    return df.withColumn("_ts_text", time).select(*df.columns, *keys)
+
+
+def clean_columns(df: DataFrame) -> DataFrame:
+    """Add every clean column to a raw frame; those of ``clean_keys`` may be there already."""
+    _, _, cleaned, derived = _columns(df.sparkSession)
+    keyed = df if set(S.DEDUP_KEYS) <= set(df.columns) else clean_keys(df)
+    return keyed.select("*", *cleaned).select("*", *derived)

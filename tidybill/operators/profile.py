@@ -66,23 +66,12 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def flag_summary(df: DataFrame, flags: Sequence[tuple[str, Column]],
-                 extra: DataFrame | None = None) -> DataFrame:
-    """(flag, true_count, false_count, true_rate) for boolean flag expressions, in one aggregate.
-
-    ``extra`` may add flags counted elsewhere, as rows of (flag, true_count, _rows) with their row total.
-    """
-    agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 _stack([(n, F.count_if(c)) for n, c in flags], "flag", "true_count").alias("_s"))
-    rows = agg.select("_rows", F.inline("_s"))
-    if extra is not None:
-        rows = rows.unionByName(extra)
-    return rows.select(
-        "flag",
-        F.col("true_count").cast("bigint").alias("true_count"),
-        (F.col("_rows") - F.col("true_count")).cast("bigint").alias("false_count"),
-        F.try_divide(F.col("true_count"), F.col("_rows")).cast("double").alias("true_rate"),
-    )
+def flag_rates(df: DataFrame, rows: Column, counts: Sequence[tuple[str, Column]]) -> DataFrame:
+    """(flag, true_count, false_count, true_rate) from one aggregate: ``rows`` in all, and the count for each flag."""
+    both = df.agg(rows.alias("_rows"), _stack(counts, "flag", "true_count").alias("_s")).select("_rows", F.inline("_s"))
+    true = F.coalesce("true_count", F.lit(0))
+    return both.select("flag", true.cast("bigint").alias("true_count"), (F.coalesce("_rows", F.lit(0)) - true).cast("bigint").alias("false_count"),
+                       F.try_divide(true, "_rows").cast("double").alias("true_rate"))
 
 
 def hashed_sample(df: DataFrame, n: int, seed: int, identity: Sequence[str]) -> DataFrame:

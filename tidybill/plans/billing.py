@@ -66,6 +66,20 @@ def _scored(raw: DataFrame, stats: DataFrame, order: Sequence[str]) -> DataFrame
     return anomaly.scored(clean_columns(anomaly.with_norms(clean_keys(raw), stats, order=order)))
 
 
+def record_counts(raw: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:
+    """One row per (account, UTC time, SKU): its ``rows``, ``spikes`` among them, and the rows for which each of ``flags`` holds.
+
+    Rows are counted by record and usage before they are scored, so only these counts are joined to the norms.
+    """
+    names = ("rows", "spikes", *(flags or {}))
+    counted = clean_columns(raw).groupBy(*S.DEDUP_KEYS, "Usage_Seconds").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(flag).alias(name) for name, flag in (flags or {}).items()])
+    norms = anomaly.group_usage_stats(clean_columns(raw))
+    scored = anomaly.score_usage(counted, norms, order=("TS_UTC", "Usage_Seconds"))
+    return scored.withColumn("spikes", F.when(F.col("Anomaly_Flag"), F.col("rows")).otherwise(0)).groupBy(*S.DEDUP_KEYS).agg(
+        *[F.sum(name).alias(name) for name in names])
+
+
 def kept_rows(raw: DataFrame, order: Sequence[str] = S.LINE_ORDER) -> DataFrame:
     """First raw rows of each (account, UTC time, SKU) group with every clean column.
 

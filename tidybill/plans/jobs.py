@@ -51,6 +51,11 @@ def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
     return distinct_lines(_stored(spark, base_dir), list(columns))
 
 
+def _kept(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the clean table without their spike scores, for reports that need none."""
+    return billing.kept_rows(billing.raw_usage(spark, base_dir))
+
+
 def _line_keys():
     return [c(S.FILE).alias("export_file"), c(S.LINE).alias("sheet_row")]
 
@@ -305,24 +310,12 @@ def restated_spend(spark, base_dir):
 
 
 def sku_usage_summary(spark, base_dir):
-    """Per SKU: records, duplicates, spikes and kept rows, from aggregates only.
-
-    Duplicates per SKU are the rows of the SKU minus its (account, time, SKU) groups, so
-    no row-level duplicate flag is needed; spikes need the row-level score.
-    """
-    cleaned = _cleaned(spark, base_dir)
-    groups = (dedup.group_firsts(cleaned).groupBy("SKU_Clean")
-              .agg(F.sum("_n").alias("records"), F.count(F.lit(1)).alias("n_groups")))
-    spikes = (billing.scored_rows(billing.raw_usage(spark, base_dir)).groupBy("SKU_Clean")
-              .agg(F.count_if(c("Anomaly_Flag")).alias("spikes")))
-    joined = groups.join(spikes, groups["SKU_Clean"].eqNullSafe(spikes["SKU_Clean"]), "left")
-    return joined.select(
-        groups["SKU_Clean"].alias("sku_clean"),
-        c("records").cast("bigint").alias("records"),
-        (c("records") - c("n_groups")).cast("bigint").alias("duplicates"),
-        F.coalesce(c("spikes"), F.lit(0)).cast("bigint").alias("spikes"),
-        c("n_groups").cast("bigint").alias("kept"),
-    )
+    """Per SKU: records, duplicates, spikes and kept rows, from the counts of each (account, time, SKU) record."""
+    records = billing.record_counts(billing.raw_usage(spark, base_dir)).groupBy("SKU_Clean").agg(
+        F.sum("rows").alias("records"), F.sum("spikes").alias("spikes"), F.count(F.lit(1)).alias("kept"))
+    return records.select(
+        c("SKU_Clean").alias("sku_clean"), c("records").cast("bigint"), (c("records") - c("kept")).cast("bigint").alias("duplicates"),
+        c("spikes").cast("bigint"), c("kept").cast("bigint"))
 
 
 def usage_spike_report(spark, base_dir):
@@ -399,8 +392,11 @@ def write_clean_csv(spark, base_dir, out_dir: str | None = None):
 
 
 def data_quality_report(spark, base_dir):
-    """The nine checks on the clean table, in one pass over it."""
-    return quality.quality_report(clean_table(spark, base_dir))
+    """The nine checks on the clean table, in one pass over it.
+
+    Rows that are equal in all other columns are equal in their flags too, so the flags are left out.
+    """
+    return quality.quality_report(_kept(spark, base_dir).select(*[x for x in S.CLEAN_COLUMNS if x not in ("Anomaly_Flag", "Duplicate_Flag")]))
 
 
 def clean_table_null_report(spark, base_dir):
@@ -536,22 +532,18 @@ def preview_account_ticket_rows(spark, base_dir, k: int = 10):
 
 
 def flag_summary(spark, base_dir):
-    cleaned = _cleaned(spark, base_dir)
-    scored = billing.scored_rows(billing.raw_usage(spark, base_dir))
-    flags = [
-        ("ts_parse_failed", c("TS_Parse_Failed")),
-        ("usage_missing", c("Usage_Seconds").isNull()),
-        ("anomaly", c("Anomaly_Flag")),
-        ("resource_valid", c("Resource_ID_Valid")),
-        ("idle", c("Is_Idle_Resource")),
-        ("allocation_valid", c("Cost_Allocation_Valid")),
-        ("sla_event", c("SLA_Event_Clean")),
-        ("large_skew", c("Large_Skew")),
-    ]
-    duplicates = (dedup.group_firsts(cleaned)
-                  .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"), F.count(F.lit(1)).alias("_groups"))
-                  .select(F.lit("duplicate").alias("flag"), (c("_rows") - c("_groups")).alias("true_count"), "_rows"))
-    return profile.flag_summary(scored, flags, extra=duplicates)
+    flags = {
+        "ts_parse_failed": c("TS_Parse_Failed"),
+        "usage_missing": c("Usage_Seconds").isNull(),
+        "resource_valid": c("Resource_ID_Valid"),
+        "idle": c("Is_Idle_Resource"),
+        "allocation_valid": c("Cost_Allocation_Valid"),
+        "sla_event": c("SLA_Event_Clean"),
+        "large_skew": c("Large_Skew"),
+    }
+    records = billing.record_counts(billing.raw_usage(spark, base_dir), flags)
+    return profile.flag_rates(records, F.sum("rows"), [
+        *[(name, F.sum(name)) for name in flags], ("anomaly", F.sum("spikes")), ("duplicate", F.sum("rows") - F.count(F.lit(1)))])
 
 
 def parse_failure_counts(spark, base_dir):
@@ -595,7 +587,7 @@ def late_arrival_report(spark, base_dir, late_hours: int = 48):
 # ---------------------------------------------------------------- reports on the clean table
 
 def spend_by_allocation(spark, base_dir):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     return t.groupBy("Department_Clean", "Project_Clean").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("Cost_INR").alias("cost_inr_total"),
         F.count_if(c("Cost_INR").isNull()).alias("null_cost_rows"),
@@ -606,7 +598,7 @@ def spend_by_allocation(spark, base_dir):
 
 
 def unallocated_spend_by_account(spark, base_dir):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     unalloc = ~c("Cost_Allocation_Valid")
     agg = t.groupBy("Account_Clean").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -622,7 +614,7 @@ def unallocated_spend_by_account(spark, base_dir):
 
 
 def daily_cost_by_account(spark, base_dir):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     present = c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull()
     return billing.keyed_groups(t, [c("Account_Clean").alias("account_clean"),
                              tm.utc_date(c("TS_UTC_Corrected")).alias("usage_date")], [
@@ -633,7 +625,7 @@ def daily_cost_by_account(spark, base_dir):
 
 
 def idle_resource_report(spark, base_dir):
-    t = clean_table(spark, base_dir).where(c("Resource_ID_Clean").isNotNull() & c("Resource_ID_Valid"))
+    t = _kept(spark, base_dir).where(c("Resource_ID_Clean").isNotNull() & c("Resource_ID_Valid"))
     idle = c("Is_Idle_Resource")
     agg = t.groupBy("Resource_ID_Clean").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(idle).alias("idle_rows"),
@@ -645,7 +637,7 @@ def idle_resource_report(spark, base_dir):
 
 
 def tag_coverage_by_account(spark, base_dir):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     tagged = (c("Tag_Owner_Clean") != vocab.UNTAGGED) & c("Tag_Env_Clean").isin("PROD", "DEV", "STAGING", "TEST")
     agg = t.groupBy("Account_Clean").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -660,7 +652,7 @@ def tag_coverage_by_account(spark, base_dir):
 
 
 def sla_events_by_region_day(spark, base_dir):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     agg = billing.keyed_groups(t, [c("Region_Clean").alias("region_clean"),
                             tm.utc_date(c("TS_UTC_Corrected")).alias("event_date")], [
         F.count(F.lit(1)).alias("rows"), F.count_if(c("SLA_Event_Clean")).alias("sla_events")],
@@ -670,7 +662,7 @@ def sla_events_by_region_day(spark, base_dir):
 
 
 def currency_mix(spark, base_dir):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     has_cost = c("Cost_Clean").isNotNull()
     agg = t.groupBy("Currency_Clean").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -683,7 +675,7 @@ def currency_mix(spark, base_dir):
 
 
 def top_accounts_by_spend(spark, base_dir, k: int = 20):
-    t = clean_table(spark, base_dir).where(c("Account_Clean").isNotNull() & c("Cost_INR").isNotNull())
+    t = _kept(spark, base_dir).where(c("Account_Clean").isNotNull() & c("Cost_INR").isNotNull())
     totals = t.groupBy(c("Account_Clean").alias("account_clean")).agg(
         F.sum("Cost_INR").cast("decimal(28,2)").alias("cost_inr_total"), F.count(F.lit(1)).cast("bigint").alias("rows"))
     top = profile.top_k(totals, k, [F.desc("cost_inr_total"), F.asc("account_clean")])
@@ -691,14 +683,14 @@ def top_accounts_by_spend(spark, base_dir, k: int = 20):
 
 
 def approx_distinct_accounts(spark, base_dir, rsd: float = 0.01):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     return t.groupBy(c("Region_Clean").alias("region_clean")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("Account_Clean", rsd).cast("bigint").alias("accounts_approx"))
 
 
 def approx_usage_quantiles(spark, base_dir, accuracy: int = 10000):
-    t = clean_table(spark, base_dir).where(c("SKU_Clean").isNotNull() & c("Usage_Seconds").isNotNull())
+    t = _kept(spark, base_dir).where(c("SKU_Clean").isNotNull() & c("Usage_Seconds").isNotNull())
     q = F.percentile_approx("Usage_Seconds", [0.5, 0.95, 0.99], accuracy)
     agg = t.groupBy(c("SKU_Clean").alias("sku_clean")).agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("_q"))
     return agg.select("sku_clean", "n", c("_q")[0].cast("bigint").alias("p50"),
@@ -706,7 +698,7 @@ def approx_usage_quantiles(spark, base_dir, accuracy: int = 10000):
 
 
 def approx_daily_resources(spark, base_dir, rsd: float = 0.01):
-    t = clean_table(spark, base_dir)
+    t = _kept(spark, base_dir)
     present = c("Account_Clean").isNotNull() & c("TS_UTC_Corrected").isNotNull()
     return billing.keyed_groups(t, [c("Account_Clean").alias("account_clean"),
                              tm.utc_date(c("TS_UTC_Corrected")).alias("usage_date")], [

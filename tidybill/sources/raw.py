@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
-from tidybill.functions.text import reader_nulls
+from tidybill.functions.text import READER_MARKERS
+
+
+@lru_cache(maxsize=4)
+def _nulled(spark: SparkSession) -> dict[str, Column]:
+    """``reader_nulls`` of each export column. Columns only name their inputs, so a session builds them once, from SQL text in a single call each."""
+    markers = ", ".join(f"'{marker}'" for marker in READER_MARKERS)
+    return {name: F.expr(f"CASE WHEN {name} NOT IN ({markers}) THEN {name} END").alias(name) for name in S.EXPORT_COLUMNS}
 
 
-def with_reader_nulls(df: DataFrame, columns=S.EXPORT_COLUMNS) -> DataFrame:
+def with_reader_nulls(df: DataFrame) -> DataFrame:
     """Turn reader markers into nulls in the export columns; other columns are untouched."""
-    wanted = set(columns)
-    return df.select(*[reader_nulls(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns])
+    nulled = _nulled(df.sparkSession)
+    return df.select(*[nulled.get(c, F.col(c)) for c in df.columns])
 
 
 def read_usage_parquet(spark: SparkSession, path: str) -> DataFrame:

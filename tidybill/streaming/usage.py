@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidybill import schema as S
 from tidybill.operators import anomaly
@@ -22,6 +23,7 @@ from tidybill.sources import workbooks as wb
 from tidybill.sources.raw import with_reader_nulls
 
 BATCH = "_batch"
+EXPORTS = "_exports"
 COPY = "_copy"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 STATEFUL_CONF = {
@@ -60,14 +62,29 @@ def run_available(stream: DataFrame, write_batch, checkpoint: str, output_mode:
     query.awaitTermination()
 
 
-def _unseen(lines: DataFrame, store: str, batch_id: int, keys: list[str]) -> DataFrame:
-    """The lines whose ``keys`` no earlier batch has written to ``store``."""
-    if not batch_id:
-        return lines
-    # A landed file belongs to one export, or a few; only their stored lines are read.
-    exports = [r[0] for r in lines.select(S.FILE).distinct().collect()]
-    stored = lines.sparkSession.read.parquet(store).where((F.col(BATCH) < batch_id) & F.col(S.FILE).isin(exports))
-    return lines.join(stored.select(*keys), on=keys, how="left_anti")
+def _export_group() -> Column:
+    return F.pmod(F.xxhash64(S.FILE), F.lit(4096)).cast("int")
+
+
+def _exports(lines: DataFrame) -> list[int]:
+    """The groups of exports, by a hash of their names, that ``lines`` belong to; a landed file holds one export, or a few."""
+    return [r[0] for r in lines.select(_export_group()).distinct().collect()]
+
+
+def _store_lines(lines: DataFrame, store: str, batch_id: int) -> None:
+    """Adds a batch's lines to ``store``, which has a folder for each group of exports. Repeating a batch replaces its lines."""
+    (lines.withColumn(EXPORTS, _export_group()).withColumn(BATCH, F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EXPORTS, BATCH).parquet(store))
+
+
+def stored_lines(spark: SparkSession, store: str, schema: T.StructType, groups: list[int]) -> DataFrame:
+    """The stored lines of some groups of exports; no other folder is looked into."""
+    whole = T.StructType([*schema.fields, T.StructField(EXPORTS, T.IntegerType()), T.StructField(BATCH, T.IntegerType())])
+    folders = [spark._jvm.org.apache.hadoop.fs.Path(f"{store}/{EXPORTS}={group}") for group in groups]
+    found = [f.toString() for f in folders if f.getFileSystem(spark._jsc.hadoopConfiguration()).exists(f)]
+    if not found:
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).option("basePath", store).parquet(*found)
 
 
 def _batch_writer(out_dir: str):
@@ -144,11 +161,12 @@ def stream_hourly_usage(spark: SparkSession, landing_dir: str, out_dir: str, che
     late = F.coalesce(lag > late_hours * 3600 * 1_000_000, F.lit(False))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch.dropDuplicates(line), _path(out_dir, "lines"), batch_id, line)
-        clean_columns(fresh).select(
-            *line, "Account_Clean", "SKU_Clean", "Usage_Seconds", _utc_hour(F.col("TS_UTC_Corrected")).alias("hour_start"),
-            late.alias("_late")).write.mode("overwrite").parquet(_path(out_dir, "lines", f"{BATCH}={batch_id}"))
-        batch = spark.read.parquet(_path(out_dir, "lines", f"{BATCH}={batch_id}"))
+        store, groups = _path(out_dir, "lines"), _exports(batch)
+        lines = clean_columns(batch.dropDuplicates(line)).select(
+            *line, "Account_Clean", "SKU_Clean", "Usage_Seconds", _utc_hour(F.col("TS_UTC_Corrected")).alias("hour_start"), late.alias("_late"))
+        known = stored_lines(spark, store, lines.schema, groups)
+        _store_lines(lines.join(known.where(F.col(BATCH) < batch_id), on=line, how="left_anti"), store, batch_id)
+        batch = stored_lines(spark, store, lines.schema, groups).where(F.col(BATCH) == batch_id)
         keyed = batch.where(~F.col("_late") & F.col("Account_Clean").isNotNull()
                             & F.col("SKU_Clean").isNotNull() & F.col("hour_start").isNotNull())
         (keyed.groupBy("Account_Clean", "SKU_Clean", "hour_start")
@@ -225,10 +243,11 @@ def incremental_clean_load(spark: SparkSession, landing_dir: str, store: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"{BATCH}={batch_id}"
-        copies = batch.withColumn(COPY, F.row_number().over(Window.partitionBy(*line).orderBy(S.COPY_ID)))
-        fresh = _unseen(copies, _path(store, "rows"), batch_id, [*line, COPY])
-        clean_columns(fresh).write.mode("overwrite").parquet(_path(store, "rows", tag))
-        cleaned = spark.read.parquet(_path(store, "rows", tag))
+        groups, rows = _exports(batch), _path(store, "rows")
+        copies = clean_columns(batch.withColumn(COPY, F.row_number().over(Window.partitionBy(*line).orderBy(S.COPY_ID))))
+        known = stored_lines(spark, rows, copies.schema, groups).where(F.col(BATCH) < batch_id)
+        _store_lines(copies.join(known, on=[*line, COPY], how="left_anti"), rows, batch_id)
+        cleaned = stored_lines(spark, rows, copies.schema, groups).where(F.col(BATCH) == batch_id)
         (cleaned.groupBy(*S.DEDUP_KEYS).agg(F.min(F.struct(*S.LINE_ORDER)).alias("_first"))
          .write.mode("overwrite").parquet(_path(store, "firsts", tag)))
         u = F.col("Usage_Seconds").cast("double")
@@ -265,6 +284,6 @@ def read_incremental_clean(spark: SparkSession, store: str) -> DataFrame:
 
     firsts = part("firsts").groupBy(*S.DEDUP_KEYS).agg(F.min("_first").alias("_first")) \
         .select(*[F.col(f"_first.{c}").alias(c) for c in S.LINE_ORDER])
-    kept = part("rows").drop(BATCH, COPY).join(firsts, on=list(S.LINE_ORDER), how="left_semi")
+    kept = part("rows").drop(BATCH, EXPORTS, COPY).join(firsts, on=list(S.LINE_ORDER), how="left_semi")
     scored = anomaly.score_usage(kept, merged_norms(part("norms")))
     return scored.withColumn("Duplicate_Flag", F.lit(False)).select(*S.CLEAN_COLUMNS)
