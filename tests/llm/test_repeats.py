@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from tidybill.llm import exchange
 from tidybill.llm.passages import remove_repeated_passages
 from tidybill.llm.repetition import COUNTS, quality_rules
 from tidybill.llm.suffix_index import SuffixFamily, remove_repeated_bytes
@@ -15,17 +16,38 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def test_passages_equal_brute_force(docs, rows):
     got = {r[0]: tuple(r[1:]) for r in remove_repeated_passages(docs).select("row.doc_id", "n_words", "n_removed", "kept_text").collect()}
+    kept, counts = _passages([r[:2] for r in rows]), {r[0]: len(re.findall(WORD, r[1] or "")) for r in rows}
+    assert got == {doc: (counts[doc], counts[doc] - len(text.split()), text) for doc, text in kept.items()}
+    assert sum(r[1] for r in got.values()) > 300
+
+
+def _passages(rows, window=20):
     seen, want = set(), {}
-    for doc, text, *_ in rows:
+    for doc, text in rows:
         words = re.findall(WORD, text or "")
         gone = [False] * len(words)
-        for i in range(len(words) - 19):
-            window = tuple(words[i:i + 20])
-            if window in seen:
-                gone[i:i + 20] = [True] * 20
-            seen.add(window)
-        want[doc] = (len(words), sum(gone), " ".join(w for w, g in zip(words, gone) if not g))
-    assert got == want and sum(w[1] for w in want.values()) > 300
+        for i in range(len(words) - window + 1):
+            run = tuple(words[i:i + window])
+            if run in seen:
+                gone[i:i + window] = [True] * window
+            seen.add(run)
+        want[doc] = " ".join(w for w, g in zip(words, gone) if not g)
+    return want
+
+
+def test_many_parts_and_very_long_texts(spark, rows, monkeypatch):
+    """Copies must meet across parts, and a text of several MB is read whole."""
+    monkeypatch.setattr(exchange, "PART_BYTES", 1500)
+    draw = np.random.default_rng(5)
+    long = " ".join(f"w{x}" for x in draw.integers(0, 500, 700_000))
+    texts = [(r[0], r[1]) for r in rows] + [(1000, long), (1001, "new start " + long[2_500_000:2_503_000] + " new end")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert exchange.in_parts(docs.where("doc_id < 1000"), "doc_id", "text")[1] > 10
+    monkeypatch.setattr(exchange, "PART_BYTES", 200_000)
+    got = {r[0]: r[1] for r in remove_repeated_passages(docs).select("row.doc_id", "kept_text").collect()}
+    assert got == _passages(texts) and len(got[1001].split()) < 30
+    left = {r[0]: bytes(r[1]).decode() for r in remove_repeated_bytes(docs.where("doc_id >= 1000")).select("row.doc_id", "kept").collect()}
+    assert left[1000] == long and left[1001].startswith("new start ") and len(left[1001]) < 150
 
 
 def test_kept_layout_leaves_untouched_texts_as_they_are(docs, rows):
@@ -106,4 +128,15 @@ def test_quality_counts_equal_brute_force(docs, rows):
         lines = [x for x in text.split("\n") if re.search(WORD, x)]
         assert (r["n_words"], r["word_chars"], r["n_dup_lines"], r["n_repeat_words"]) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
-        assert r["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words)) and not (r["base_failed"] and r["kept"])
+        assert r["n_symbols"] == sum(text.count(x) for x in "#*$%&|<>")
+        assert r["base_failed"] == (len(words) < 50 or 2 * len(repeated) > len(words))
+        # Each word's longest run that also starts elsewhere in the text.
+        starts, longest = {}, []
+        for i, word in enumerate(words):
+            starts.setdefault(word, []).append(i)
+        for i, word in enumerate(words):
+            runs = [next((k for k in range(len(words)) if max(i, j) + k >= len(words) or words[i + k] != words[j + k]), 0) for j in starts[word] if j != i]
+            longest.append(max(runs, default=0))
+        covered = {i + k for i, n in enumerate(longest) if n >= 10 for k in range(n)}
+        assert (r["longest_repeat"], r["n_covered"]) == (max(longest, default=0), len(covered))
+        assert r["kept"] == (not r["base_failed"] and len(covered) <= 0.3 * len(words) and r["longest_repeat"] <= 150)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidybill.llm.exact_spectrum import principal_axes
+from tidybill.session import checkpoint_root
 
 #: Vectors multiplied at once; with entries below EXACT their products are exact in doubles.
 BLOCK, EXACT = 4096, 2**20
@@ -50,7 +51,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scatter(vectors: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     """Number, sums and products of the vectors of the most frequent length (of equals the longest), as Python integers."""
-    sums = vectors.mapInArrow(_cells, "size int, cell int, limb int, value bigint").groupBy("size", "cell", "limb").agg(F.sum("value").alias("value"))
+    sums = vectors.mapInArrow(_cells, "size int, cell int, limb int, value bigint").groupBy("size", "cell", "limb").agg(F.sum("value").alias("value")).checkpoint()
     counts = sums.where("cell = 0").collect()
     if not counts:
         return 0, np.zeros(0, object), np.zeros((0, 0), object)
@@ -83,6 +84,7 @@ def whiten(rows: DataFrame, components: int = 16, scale: int = 64, id_col: str =
     entry = lambda c: c.cast("double")
     good = F.forall(vector_col, lambda c: F.coalesce(F.abs(entry(c)) < float("inf"), F.lit(False))) & (F.size(vector_col) > 0)
     exact = rows.where(good).select(F.col(id_col).alias(id_col), F.transform(vector_col, lambda c: F.floor(entry(c) * scale)).alias("x"))
+    checkpoint_root(rows.sparkSession)
     n, sums, products = _scatter(exact.select("x").distinct())
     scatter = n * products - np.outer(sums, sums)
     values, axes = principal_axes(scatter, components)
