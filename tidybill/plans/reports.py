@@ -17,6 +17,7 @@ from tidybill.operators.components import components
 from tidybill.operators.grouping import sessions, subtotals
 from tidybill.operators.similar import similar_pairs
 from tidybill.plans import billing
+from tidybill.sources.raw import usage_path
 
 c = F.col
 TOTAL = "decimal(28,2)"
@@ -109,7 +110,7 @@ def distinct_resources_by_range(spark: SparkSession, base_dir: str, ranges: Sequ
 
 def account_spelling_groups(spark: SparkSession, base_dir: str, max_edits: int = 2) -> DataFrame:
     """Accounts that cleaning left under several similar spellings of one number, and the most frequent spelling of each group."""
-    raw = spark.read.parquet(f"{base_dir.rstrip('/')}/usage_raw.parquet").groupBy("Account").agg(F.count(F.lit(1)).alias("n"))
+    raw = spark.read.parquet(usage_path(base_dir)).groupBy("Account").agg(F.count(F.lit(1)).alias("n"))
     digits = F.regexp_replace(F.regexp_replace("account_clean", "[^0-9]", ""), "^0+(?=.)", "")
     accounts = raw.groupBy(ids.clean_account_id(reader_nulls(c("Account"))).alias("account_clean")).agg(
         F.sum("n").alias("n_rows")).where(c("account_clean").isNotNull()).withColumn("_number", digits)
