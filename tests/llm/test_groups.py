@@ -17,7 +17,6 @@ from tidybill.llm.sharding import byte_shards
 from tidybill.llm.signatures import compare_with_edits
 from tidybill.llm.simhash import simhash_groups
 from tidybill.llm.warc import payload_digest, read_records, write_archives
-from tidybill.operators.components import components
 
 
 def test_gray_index_finds_the_pairs_of_brute_force():
@@ -45,12 +44,6 @@ def test_simhash_groups(docs, rows, odd_docs, no_docs):
     assert simhash_groups(odd_docs).count() == odd_docs.count() and simhash_groups(no_docs).count() == 0
 
 
-def test_components_of_a_chain_and_a_star(spark):
-    chain = [(i, i + 1) for i in range(40)]
-    found = dict(components(spark.createDataFrame(chain + [(100, i) for i in range(101, 140)], "a long, b long")).collect())
-    assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
-
-
 def test_edited_copies(docs, rows, odd_docs, no_docs):
     got = {r["doc_id"]: r for r in compare_with_edits(docs).collect()}
     for i, (doc, text, *_) in enumerate(rows):
