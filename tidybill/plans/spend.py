@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
+from tidybill import session
 from tidybill.functions import measures as ms
 from tidybill.functions import times as tm
 from tidybill.functions import vocab
@@ -182,6 +183,7 @@ def spend_forecast(spark: SparkSession, base_dir: str, cutoff: str = "2025-06-01
     The forecast is a mean of the daily spend since the account's first day that halves the weight of a day every so many days. How many is chosen by a
     trial: forecasting the ``horizon`` days before the cutoff from those before them, summed over all accounts.
     """
+    session.checkpoint_root(spark)
     rows = _kept(spark, base_dir).select(c("Account_Clean").alias("account_clean"), tm.utc_date(c("TS_UTC_Corrected")).alias("day"), "Cost_INR")
     # Days before the cutoff count from 1, those after it down from 0.
     age = F.date_diff(F.lit(cutoff).cast("date"), "day")
@@ -199,7 +201,7 @@ def spend_forecast(spark: SparkSession, base_dir: str, cutoff: str = "2025-06-01
     between = lambda low, high: F.coalesce(F.sum(F.when(c("age").between(low, high), c("spent"))), F.lit(0)).cast(TOTAL)
     accounts = daily.groupBy("account_clean").agg(
         F.max("age").alias("oldest"), between(1, horizon).alias("past_inr"), between(1 - horizon, 0).alias("actual_inr"),
-        F.array(*[expected(h, 1) for h in HALF_LIVES]).alias("forecasts"), F.array(*[expected(h, horizon + 1) for h in HALF_LIVES]).alias("trials")).where("oldest > 0")
+        F.array(*[expected(h, 1) for h in HALF_LIVES]).alias("forecasts"), F.array(*[expected(h, horizon + 1) for h in HALF_LIVES]).alias("trials")).where("oldest > 0").checkpoint()
     known = c("oldest") > horizon
     errors = [F.sum(F.when(known, F.abs(c("trials")[i] - c("past_inr").cast("double")))) for i in range(len(HALF_LIVES))]
     best = accounts.agg(F.array_position(F.array(*errors), F.array_min(F.array(*errors))).alias("best")).scalar()
