@@ -98,8 +98,8 @@ def repeated_spans(parts: DataFrame, number: int, windows: Windows, compare: Cal
     """Spans (part, first unit, unit after the last) of windows that occur earlier.
 
     ``compare`` gets the runs that share a minimiser in one task, sorted by the column ``order``, and
-    gives the spans of those that occur earlier. ``within``: an earlier place in the same document counts. There are twice as many of
-    these tasks as parts (``number``), so what a task holds does not grow with the corpus.
+    gives the spans of those that occur earlier. ``within``: an earlier place in the same document counts. There is a task for every
+    two parts (``number``), so what a task holds does not grow with the corpus; smaller tasks would compress the text worse on its way.
     """
 
     def minimisers(part: pa.Table) -> pa.Table:
@@ -160,14 +160,14 @@ def repeated_spans(parts: DataFrame, number: int, windows: Windows, compare: Cal
             "part": np.full(len(rest) + n, here, np.int32), "doc": np.r_[doc[rest], np.zeros(n, np.int64)],
             "place": np.r_[place[rest], start], "size": np.r_[size[rest], end - start]}, schema=RUN_ARROW)
 
-    twice = parts.groupBy("part").applyInArrow(minimisers, "key bigint, part int").repartition(2 * number, "key").mapInArrow(shared, "part int, key bigint")
+    twice = parts.groupBy("part").applyInArrow(minimisers, "key bigint, part int").repartition(number // 2 + 1, "key").mapInArrow(shared, "part int, key bigint")
     whole = parts.select("part", "doc", F.md5(F.col("text").cast("binary")).alias("digest"))
     first = whole.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").drop("last")
     copies = whole.join(first, "digest").where("doc > first").select(
         "part", F.lit(None).cast("bigint").alias("key"), F.col("doc").alias("copy"), F.unhex("digest").alias("digest"))
     known = twice.unionByName(copies, allowMissingColumns=True)
     sent = parts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(runs, RUN_SCHEMA)
-    return sent.repartition(2 * number, "key").sortWithinPartitions(order).mapInArrow(compare, SPAN_SCHEMA)
+    return sent.repartition(number // 2 + 1, "key").sortWithinPartitions(order).mapInArrow(compare, SPAN_SCHEMA)
 
 
 RUN_ARROW = pa.schema([("key", pa.int64()), ("packed", pa.binary()), ("part", pa.int32()), ("doc", pa.int64()), ("place", pa.int64()), ("size", pa.int64())])
