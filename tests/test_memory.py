@@ -8,6 +8,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_lines_are_dealt_out_before_copies_are_dropped(spark, tiny_dir):
+    steps = _plan(jobs.normalise_null_tokens(spark, tiny_dir))
+    exchange = next(i for i, step in enumerate(steps) if "Exchange" in step)
+    assert not any("Aggregate" in step for step in steps[exchange:])
+
+
 def test_a_task_holds_one_sketch_of_resources_at_a_time(spark, tiny_dir):
     steps = _plan(jobs.approx_daily_resources(spark, tiny_dir))
     sketches = [step for step in steps if "approx_count_distinct" in step and "Aggregate" in step]
