@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidybill import session
 from tidybill.functions import categories as cat
 from tidybill.functions import identifiers as ids
 from tidybill.functions import measures as ms
@@ -207,3 +208,22 @@ def test_numbers_and_skew(spark):
 def test_idle(spark, value, expected):
     df = spark.createDataFrame([(value,)], "u bigint")
     assert df.select(ms.is_idle(F.col("u"))).first()[0] is expected
+
+
+def test_trimmed_text_is_cleaned_as_any_text_is(spark):
+    texts = spark.createDataFrame([(t,) for t in (None, "", " na ", "\tAcct 12　", " $ usd", "N/A", "re-served_", " 1.5 ")], "t string")
+    cleaners = [cat.clean_currency, cat.clean_free_tier, cat.clean_pricing_type, ids.normalise_account, tx.plain_number]
+    trimmed = texts.withColumn("s", tx.strip_ws(F.col("t")))
+    for row in trimmed.select(*[c(F.col("t")).eqNullSafe(c.trimmed(F.col("s"))) for c in cleaners]).collect():
+        assert all(row)
+
+
+def test_cleaning_makes_methods_that_the_jvm_compiles(spark):
+    before = spark.conf.get(session.METHOD_LIMIT)
+    try:
+        for limit, want in (("65535", "8000"), ("4000", "4000")):
+            spark.conf.set(session.METHOD_LIMIT, limit)
+            session.compile_in_pieces(spark)
+            assert spark.conf.get(session.METHOD_LIMIT) == want
+    finally:
+        spark.conf.set(session.METHOD_LIMIT, before)
