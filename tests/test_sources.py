@@ -9,12 +9,12 @@ import zipfile
 from pyspark.sql import functions as F
 
 from tidybill import schema as S
-from tidybill.plans import billing, jobs
+from tidybill.plans import billing, exploration, jobs
 from tidybill.sources import csv as csv_io
 from tidybill.sources import files
 from tidybill.sources import workbooks as wb
 from tidybill.sources.raw import read_usage_parquet, with_reader_nulls
-from tests.helpers import raw_frame
+from tests.helpers import base_row, raw_frame
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -139,3 +139,14 @@ def test_headers_are_read_without_the_files(tmp_path):
     assert files.first_line(f"file:{long}") == b"x,y" and files.first_line(f"{tmp_path}/c.csv.gz") == b"one"
     with open(long, "rb", buffering=0) as stream:
         assert files.line_of(stream) == b"x,y" and stream.tell() <= 1 << 16
+
+
+def test_csv_flags_parse_the_export_text_once(spark, tmp_path):
+    rows = raw_frame(spark, [base_row(Cost=cost) for cost in ("1.00", "$2", None)]).drop(S.COPY_ID)
+    rows.coalesce(1).write.option("header", "true").option("quoteAll", "true").option("escape", '"').csv(f"{tmp_path}/export")
+    flags = exploration.csv_anomaly_flags(spark, f"{tmp_path}/export")
+    assert flags.columns == list(exploration.FLAG_COLUMNS)
+    assert [(r["sheet_row"], str(r["cost_clean"]), r["duplicate_flag"]) for r in flags.orderBy("sheet_row").collect()] == [
+        (1, "1.00", False), (2, "2.00", True), (3, "None", True)]
+    # The flags are made from stored clean rows, not from the export again.
+    assert flags.inputFiles() and not [file for file in flags.inputFiles() if "/export/" in file]
