@@ -166,3 +166,34 @@ def test_spike_model_scores_later_rows_against_earlier_norms(spark):
     assert set(scored) == {1000, 100, 50}
     assert scored[50] == (None, False)
     assert scored[1000][1] is True and scored[100][1] is False
+
+
+def test_spikes_of_hot_and_other_groups_equal_scores_of_all_rows(spark):
+    # Made-up usage: one spike in each of two groups, one group with equal values, and incomplete rows.
+    rows = [base_row(Account=f"ACCT-{a}", TS=f"2025-03-04 10:{i:02d}:00", Usage=str(9000 if i == 7 and a < 3 else 100 + i % a)) for a, n in ((1, 40), (2, 20), (3, 5)) for i in range(n)]
+    rows += [base_row(Account=None, Usage="999999"), base_row(Account="ACCT-1", Usage="x")]
+    cleaned = billing.cleaned_rows(raw_frame(spark, rows)).select(*S.GROUP_KEYS, S.LINE, "Usage_Seconds")
+    stats = anomaly.group_usage_stats(cleaned)
+    want = {r[0] for r in anomaly.score_usage(cleaned.withColumn(S.FILE, F.lit("f")), stats, order=[S.LINE]).where("Anomaly_Flag").select(S.LINE).collect()}
+    for hot in (0, 30, 1000):
+        found = anomaly.spikes(cleaned, stats, hot_values=hot).collect()
+        assert {r[S.LINE] for r in found} == want == {8, 48} and all(r["std_usage"] > 0 for r in found)
+
+
+def test_clean_table_shuffles_whole_rows_once(spark):
+    """Also where the norms are too large to go to every task; a spike without a readable time keeps its flag."""
+    rows = [base_row(TS=f"2025-03-04 10:{i:02d}:00", Ticket_Text="hello") for i in range(30)] + [base_row(TS="junk", Usage="9000", Ticket_Text="hello")]
+    table = billing.clean_table(raw_frame(spark, rows))
+    limits = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        table = table.select("*")
+        assert [(r["TS_UTC_Corrected"], r["Usage_Seconds"]) for r in table.where("Anomaly_Flag").collect()] == [(None, 9000)]
+        plan = table._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+    # Lines of the plan lead from the written rows down their own branch, the first, to the input.
+    own = plan.split("BroadcastExchange")[0].split("HashAggregate")[0]
+    assert own.count("Exchange hashpartitioning") == 1
