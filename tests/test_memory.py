@@ -1,5 +1,6 @@
 """Plans that keep the memory of a task small, whatever the size of the table."""
 
+from tidybill import session
 from tidybill.plans import jobs
 
 
@@ -18,3 +19,14 @@ def test_a_task_holds_one_sketch_of_resources_at_a_time(spark, tiny_dir):
     steps = _plan(jobs.approx_daily_resources(spark, tiny_dir))
     sketches = [step for step in steps if "approx_count_distinct" in step and "Aggregate" in step]
     assert sketches and all("SortAggregate" in step for step in sketches)
+
+
+def test_tasks_that_sort_whole_rows_read_less(spark, tiny_dir):
+    before = spark.conf.get(session.TASK_BYTES)
+    try:
+        for given, used in (("128MB", session.SORTED_BYTES), ("1MB", 1 << 20)):
+            spark.conf.set(session.TASK_BYTES, given)
+            jobs.clean_table(spark, tiny_dir)
+            assert spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() == used
+    finally:
+        spark.conf.set(session.TASK_BYTES, before)
