@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tidybill.llm import exchange
 from tidybill.llm.passages import remove_repeated_passages
 from tidybill.llm.repetition import COUNTS, quality_rules
-from tidybill.llm.suffix_index import SuffixFamily, remove_repeated_bytes
+from tidybill.llm.suffix_index import SuffixFamily, held_by_several, remove_repeated_bytes
 from tidybill.llm.suffixes import longest_repeats
+from tidybill.llm.text import Texts
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -109,6 +111,17 @@ def test_suffix_levels_merge_and_know_the_smallest_document():
     assert [rank for rank, *_ in family.levels] == [3, 2]
 
 
+def test_only_strings_that_several_documents_hold_are_sorted():
+    draw = np.random.default_rng(4)
+    texts = [bytes(draw.integers(97, 100, n).tolist()) for n in (12, 60, 190, 58)] + [b"xyz" * 22]
+    texts.append(texts[2][20:120] + texts[4][:5])
+    docs = np.array([1, 1, 2, 3, 4, 5])
+    strings = [(doc, text[i:i + 12]) for doc, text in zip(docs.tolist(), texts) for i in range(len(text) - 11)]
+    holders = {x: {d for d, y in strings if y == x} for _, x in strings}
+    want = [len(holders[x]) > 1 for _, x in strings]
+    assert held_by_several(Texts.of(pa.array(texts)), docs, 12).tolist() == want and 150 < sum(want) < len(want) - 150
+
+
 def test_longest_repeats_equal_brute_force():
     draw = np.random.default_rng(2)
     for n in (0, 1, 2, 40, 90):

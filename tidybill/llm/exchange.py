@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidybill.llm.text import Texts, byte_units, cover, hash_runs, sliding_min, spans_of
+from tidybill.llm.text import HASH_BYTES, SLICE_BYTES, Texts, byte_units, cover, hash_runs, sliding_min, spans_of
 
 PART_BYTES = 8 << 20
 NO_ID = -(2**63)
@@ -50,6 +50,10 @@ class Windows:
     def offsets(self, texts: Texts) -> np.ndarray:
         return texts.word_offsets if self.words else texts.offsets
 
+    def slices(self, texts: Texts) -> Iterator[tuple[int, Texts]]:
+        """The texts in runs that are hashed at once. Longer runs pay for words, whose distinct ones are hashed once."""
+        return texts.slices(SLICE_BYTES if self.words else HASH_BYTES)
+
     def runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Minimiser, first and last window of each run of neighbouring windows, and whether it may repeat in itself."""
         offsets = self.offsets(texts)
@@ -79,6 +83,16 @@ def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(at), pa.py_buffer(taken)])
 
 
+def first_of(packed: pa.Array | pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+    """For each text, the value that belongs to the first text equal to it."""
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    number = packed.dictionary_encode().indices.to_numpy()
+    first = np.empty(int(number.max(initial=-1)) + 1, values.dtype)
+    first[number[::-1]] = values[::-1]  # of several values for one place, the last stays
+    return first[number]
+
+
 def in_parts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """Columns part, doc, text and row (the input's other columns and its id), with parts of an even size; and the number of parts."""
     size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
@@ -104,7 +118,8 @@ def repeated_spans(parts: DataFrame, number: int, windows: Windows, compare: Cal
 
     def minimisers(part: pa.Table) -> pa.Table:
         texts = Texts.of(ordered(part)["text"])
-        keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(windows.runs(x)[0]) for _, x in texts.slices())]))
+        keys = np.sort(np.concatenate([np.zeros(0, np.int64), *(windows.runs(x)[0] for _, x in windows.slices(texts))]))
+        keys = keys[np.r_[True, keys[1:] != keys[:-1]][:len(keys)]]
         return pa.table({"key": keys, "part": np.full(len(keys), part["part"][0].as_py(), np.int32)})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,17 +141,23 @@ def repeated_spans(parts: DataFrame, number: int, windows: Windows, compare: Cal
         texts, docs = Texts.of(part["text"]), part["doc"].to_numpy()
         copied_row = _copied_rows(texts, docs, copies["copy"].to_numpy(), copies["digest"].to_pylist())
         unit, found = 0, []
-        for lo, x in texts.slices():
-            found.append((lo, x, unit, windows.runs(x)))
+        for lo, x in windows.slices(texts):
+            run = windows.runs(x)
+            found.append((x, unit, run, lo + np.searchsorted(windows.offsets(x), run[1], "right") - 1))
             unit += int(windows.offsets(x)[-1])
-        keys = np.concatenate([f[3][0] for f in found])
-        distinct, number, times = np.unique(keys, return_inverse=True, return_counts=True)
-        wanted = ((times > 1) | _isin_sorted(distinct, known))[number]
+        keys = np.concatenate([f[2][0] for f in found])
+        order = np.argsort(keys)
+        distinct, holder = keys[order], docs[np.concatenate([f[3] for f in found])[order]]
+        # Without ``within``, what only one document holds need not meet anything.
+        same = distinct[1:] == distinct[:-1]
+        at = np.flatnonzero(np.r_[True, ~same][:len(keys)])
+        met = np.r_[False, same if within else same & (holder[1:] != holder[:-1])][:len(keys)]
+        wanted = np.empty(len(keys), bool)
+        wanted[order] = np.repeat((np.logical_or.reduceat(met, at) if len(at) else met) | _isin_sorted(distinct[at], known), np.diff(np.r_[at, len(keys)]))
         if within:
-            wanted |= np.concatenate([f[3][3] for f in found])
+            wanted |= np.concatenate([f[2][3] for f in found])
         done, rows, copied = 0, [], []
-        for lo, x, unit, (key, first, last, _) in found:
-            row = lo + np.searchsorted(windows.offsets(x), first, "right") - 1
+        for x, unit, (key, first, last, _), row in found:
             doc, copy = docs[row], copied_row[row]
             copied.append((first[copy] + unit, last[copy] + unit + windows.length))
             take = wanted[done:done + len(key)] & ~copy
@@ -145,10 +166,7 @@ def repeated_spans(parts: DataFrame, number: int, windows: Windows, compare: Cal
             rows.append((key, windows.pack(x, first, last), doc, first + unit, last - first + 1))
         key, doc, place, size = (np.concatenate([r[i] for r in rows]) for i in (0, 2, 3, 4))
         packed = pa.concat_arrays([r[1] for r in rows])
-        number = packed.dictionary_encode().indices.to_numpy()
-        _, leader = np.unique(number, return_index=True)
-        leader = leader[number] if len(number) else leader
-        earlier = (leader < np.arange(len(number))) if within else (doc[leader] < doc)
+        earlier = first_of(packed, np.arange(len(doc))) < np.arange(len(doc)) if within else first_of(packed, doc) < doc
         # A copy of an earlier run of this part is known to repeat: only its span goes on, to any task.
         copied.append((place[earlier], place[earlier] + size[earlier] - 1 + windows.length))
         starts, ends = (np.concatenate([c[i] for c in copied]) for i in (0, 1))

@@ -1,8 +1,9 @@
 """Removes byte strings that occur in earlier documents, with a logarithmic family of suffix arrays.
 
-Text that may repeat arrives by ascending document in batches. Each batch gets a sorted array of its
-suffixes, cut at the match length; a scan of the older levels finds those known from an earlier document;
-then the batch becomes a level, and levels of equal rank merge, so a suffix is merged a logarithmic number of times.
+Text that may repeat arrives by ascending document. Suffixes, cut at the match length, whose hash only one document
+holds are left out; the others come in batches. Each batch gets a sorted array of its suffixes; a scan of the
+older levels finds those known from an earlier document; then the batch becomes a level, and levels of equal
+rank merge, so a suffix is merged a logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidybill.llm.exchange import Windows, gather, in_parts, known_spans, ordered, repeated_of, repeated_spans, spans
-from tidybill.llm.text import Texts, cover
+from tidybill.llm.exchange import Windows, first_of, gather, in_parts, known_spans, ordered, repeated_of, repeated_spans, spans
+from tidybill.llm.text import HASH_BYTES, Texts, byte_units, cover, hash_runs
 
 #: Text whose suffixes are sorted at once.
 BATCH_BYTES = 1 << 20
@@ -57,6 +58,31 @@ def _merge(old: np.ndarray, held: np.ndarray, level: np.ndarray, least: np.ndarr
     return both[at], np.minimum.reduceat(docs, at)
 
 
+def _suffixes(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place in it of every string of ``length`` bytes."""
+    counts = np.diff(texts.offsets) - length + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def held_by_several(texts: Texts, docs: np.ndarray, length: int) -> np.ndarray:
+    """Which strings of ``length`` bytes have a hash that several documents hold; no other can be known from an earlier document."""
+    hashes, rows = [], []
+    for lo, x in texts.slices(HASH_BYTES):
+        row, inside = _suffixes(x, length)
+        hashes.append(hash_runs(byte_units(x.data), length)[x.offsets[row] + inside])
+        rows.append((lo + row).astype(np.int32))
+    values = np.concatenate(hashes)
+    order = np.argsort(values)
+    values, owner = values[order], docs[np.concatenate(rows)[order]]
+    same = values[1:] == values[:-1]
+    at = np.flatnonzero(np.r_[True, ~same])
+    several = np.logical_or.reduceat(np.r_[False, same & (owner[1:] != owner[:-1])], at)
+    out = np.empty(len(order), bool)
+    out[order] = np.repeat(several, np.diff(np.r_[at, len(order)]))
+    return out
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row of ``docs`` with its bytes left after removing every string of ``length`` bytes known from a smaller id.
 
@@ -69,27 +95,30 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, id_col: str = "doc_
     parts, number = in_parts(docs, id_col, text_col)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        family, seen = SuffixFamily(), {}
+        left = []
         for batch in batches:
             settled, rows = known_spans(batch)
             yield settled
-            if not rows.num_rows:
-                continue
-            doc = rows["doc"].to_numpy()
-            first = np.fromiter((seen.setdefault(x, d) for x, d in zip(rows["packed"].to_pylist(), doc.tolist(), strict=True)), np.int64, len(doc))
-            whole = first < doc  # the run as a whole is known, so all its suffixes are
-            place = rows["place"].to_numpy()[whole]
-            yield spans(rows["part"].to_numpy()[whole], place, place + rows["size"].to_numpy()[whole] - 1 + length)
-            rows = rows.filter(pa.array(~whole))
-            doc = doc[~whole]
-            for lo, texts in Texts.of(rows["packed"]).slices(BATCH_BYTES):
-                counts = np.diff(texts.offsets) - length + 1
-                row = np.repeat(np.arange(len(counts)), counts)
-                inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                strings = np.lib.stride_tricks.sliding_window_view(texts.data, length)[texts.offsets[row] + inside]
-                owner = doc[lo + row]
-                again = np.flatnonzero(family.add(np.ascontiguousarray(strings).view(f"S{length}").ravel(), owner) < owner)
-                yield repeated_of(rows, lo + row[again], inside[again], length)
+            left.append(rows)
+        if not sum(x.num_rows for x in left):
+            return
+        rows = pa.Table.from_batches(left).combine_chunks()
+        left.clear()
+        doc, place = rows["doc"].to_numpy(), rows["place"].to_numpy()
+        whole = first_of(rows["packed"], doc) < doc  # the run as a whole is known, so all its suffixes are
+        yield spans(rows["part"].to_numpy()[whole], place[whole], place[whole] + rows["size"].to_numpy()[whole] - 1 + length)
+        rows, doc = rows.filter(pa.array(~whole)), doc[~whole]
+        texts = Texts.of(rows["packed"])
+        shared, done, family = held_by_several(texts, doc, length), 0, SuffixFamily()
+        for lo, x in texts.slices(BATCH_BYTES):
+            row, inside = _suffixes(x, length)
+            take = shared[done:done + len(row)]
+            done += len(row)
+            row, inside = row[take], inside[take]
+            strings = np.lib.stride_tricks.sliding_window_view(x.data, length)[x.offsets[row] + inside]
+            owner = doc[lo + row]
+            again = np.flatnonzero(family.add(np.ascontiguousarray(strings).view(f"S{length}").ravel(), owner) < owner)
+            yield repeated_of(rows, lo + row[again], inside[again], length)
 
     found = repeated_spans(parts, number, windows, match, "doc", within=False)
 

@@ -19,6 +19,8 @@ SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 #: Text handled at once; the arrays made from it take about thirty times as much memory.
 SLICE_BYTES = 2 << 20
+#: Text whose bytes are hashed at once: the arrays made from it fit into a core's cache.
+HASH_BYTES = 1 << 16
 
 _SEED = np.random.default_rng(20)
 _BYTE = _SEED.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
