@@ -32,6 +32,16 @@ def test_versions_follow_the_last_line_of_each_load(spark, tmp_path):
     assert [r["Cost_INR"] for r in history.known_at(all_versions, loads[1] - timedelta(seconds=1)).collect()] == [Decimal("6.00")]
 
 
+def test_only_lines_that_give_a_state_are_cleaned(spark, tmp_path):
+    """Of one load's lines of a record the last counts, and a repeated line never does."""
+    loads = [datetime(2025, 3, d) for d in (5, 6)]
+    costs = [(0, "5.00"), (0, "6.00"), (1, "6.00"), (1, "7.00"), (1, "5.00")]
+    rows = [{**base_row(Loaded_At=loads[load], Export_File=f"f{load}", Cost=cost), S.LINE: i, S.COPY_ID: i} for i, (load, cost) in enumerate(costs)]
+    history.add_delivery(spark, raw_frame(spark, rows), f"file://{tmp_path}/store", "a")
+    lines = lambda table: sorted(r[0] for r in spark.read.parquet(f"file://{tmp_path}/store/{table}").select(S.LINE).collect())
+    assert (lines("lines"), lines("states"), lines("stateless")) == ([0, 1, 3], [1, 3], [0, 2, 4])
+
+
 def test_a_past_date_shows_what_was_loaded_until_then(spark, tmp_path):
     draw = random.Random(3)
     rows = [base_row(Loaded_At=datetime(2025, 3, 1 + i // 12), Export_File=f"f{i // 12}", Account=f"A-{draw.randint(1, 3)}", Cost=f"{draw.randint(1, 3)}.00",

@@ -1,7 +1,7 @@
 """Every version of every billing record, so that billing can be shown as it was known at any past moment.
 
-The stored history only grows. Each delivery adds two tables: digests of the lines it brought, and the states it
-gave to records, one for each record and load time. Versions and their periods are read from the states.
+The stored history only grows. Each delivery adds three tables: digests of the lines it brought, the states it gave to
+records, one for each record and load time, and the places of its lines that gave none. Versions and their periods are read from the states.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidybill import schema as S
 from tidybill import session
-from tidybill.operators.cleaning import clean_columns
+from tidybill.operators import dedup
+from tidybill.operators.cleaning import clean_columns, clean_keys
 from tidybill.sources.raw import read_usage_parquet, table_path, usage_path, with_reader_nulls
 
 STATE = ("Usage_Seconds", "Cost_Clean", "Currency_Clean", "Cost_INR")
@@ -29,17 +30,20 @@ def add_delivery(spark: SparkSession, lines: DataFrame, store: str, delivery: st
     """
     # The JSON text leaves nulls out but keeps names, so a null and an empty cell differ.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*S.EXPORT_COLUMNS)), 256))
-    order = [F.col(x) for x in (S.LOADED_AT, *S.LINE_ORDER)]
-    marked = lines.withColumn("_digest", digest)
-    first = marked.groupBy("_digest").agg(F.min(F.struct(*order)).alias("_line"))
+    place = (S.LOADED_AT, *S.LINE_ORDER)
+    marked = clean_keys(with_reader_nulls(lines.withColumn("_digest", digest))).select("_digest", *place, *S.DEDUP_KEYS)
+    first = dedup.keep_first(marked, ["_digest"], place)
     if known := _parts(spark, store, "lines", delivery):
-        first = first.join(known, on="_digest", how="left_anti")
-    first.select("_digest", *[F.col(f"_line.{x}").alias(x) for x in (S.LOADED_AT, *S.LINE_ORDER)]).write.mode("overwrite").parquet(f"{store}/lines/delivery={delivery}")
+        first = first.join(known.select("_digest"), on="_digest", how="left_anti")
+    first.write.mode("overwrite").parquet(f"{store}/lines/delivery={delivery}")
     new = spark.read.parquet(f"{store}/lines/delivery={delivery}")
-    cleaned = clean_columns(with_reader_nulls(lines.join(new.select(*S.LINE_ORDER), on=list(S.LINE_ORDER), how="left_semi")))
     # A load's last line of a record gives its state, so a record has no more states than loads.
-    states = cleaned.groupBy(*S.DEDUP_KEYS, S.LOADED_AT).agg(F.max(F.struct(*S.LINE_ORDER, *STATE, *DETAILS)).alias("_last"))
-    states.select(*S.DEDUP_KEYS, S.LOADED_AT, "_last.*").write.mode("overwrite").parquet(f"{store}/states/delivery={delivery}")
+    last = new.groupBy(*S.DEDUP_KEYS, S.LOADED_AT).agg(F.max(F.struct(*S.LINE_ORDER)).alias("_last")).select("_last.*")
+    # The other lines are few as a rule; stored, they are left out without a shuffle of whole lines.
+    lines.select(*S.LINE_ORDER).join(last, on=list(S.LINE_ORDER), how="left_anti").write.mode("overwrite").parquet(f"{store}/stateless/delivery={delivery}")
+    stateless = spark.read.parquet(f"{store}/stateless/delivery={delivery}")
+    states = clean_columns(with_reader_nulls(lines.join(stateless, on=list(S.LINE_ORDER), how="left_anti")))
+    states.select(*S.DEDUP_KEYS, S.LOADED_AT, *S.LINE_ORDER, *STATE, *DETAILS).write.mode("overwrite").parquet(f"{store}/states/delivery={delivery}")
 
 
 def _parts(spark: SparkSession, store: str, table: str, but: str) -> DataFrame | None:
